@@ -30,6 +30,11 @@ def census_number(text: Column, markers=(), top_code=None, to: str = "double") -
     return parsed if expr is None else expr.otherwise(parsed)
 
 
+def integer_cell(text: Column, to: str = "int") -> Column:
+    """A cell holding a whole number (optional sign, digits); anything else is NULL."""
+    return F.when(F.coalesce(F.trim(text).rlike(r"^[+-]?[0-9]+$"), F.lit(False)), text.try_cast(to))
+
+
 def share_to_count(share: Column, base: Column, scale: int = 100) -> Column:
     """Head count from a percentage share of a base, floor(share * base / scale), exact in decimal."""
     exact = share.cast("decimal(20,6)") * base.cast("decimal(20,0)") / F.lit(scale).cast("decimal(10,0)")

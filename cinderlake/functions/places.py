@@ -41,7 +41,7 @@ def decode(col: Column, mapping: dict[str, str]) -> Column:
 
 def zip_to_borough(zipcode: Column, ranges=ZIP_RANGES, default: str = ZIP_DEFAULT_BOROUGH) -> Column:
     """Borough of a ZIP code by numeric range; NULL when the ZIP is not a number."""
-    number = zipcode.try_cast("long")
+    number = zipcode.try_cast("decimal(38,0)")
     expr = None
     for lo, hi, name in ranges:
         cond = number.between(lo, hi)

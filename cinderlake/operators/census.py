@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderlake.functions.census import (AGE_SEX_MARKERS, MEAN_INCOME_MARKERS, MEDIAN_INCOME_MARKERS,
-                                         MEDIAN_TOP_CODE, census_number, share_to_count, zip_from_label)
+                                         MEDIAN_TOP_CODE, census_number, integer_cell, share_to_count,
+                                         zip_from_label)
 from cinderlake.functions.places import zip_to_borough
 
 HEADER_TOKENS = ("GEO_ID", "Geography")
@@ -82,12 +83,13 @@ def clean_median_income(census_files: DataFrame) -> DataFrame:
 def clean_age_sex(census_files: DataFrame) -> DataFrame:
     """Yearly population totals and 18 age bands by sex per ZIP.
 
-    Up to 2016 band cells are percentages of the matching total and become head
-    counts, floor(share x total / 100), computed exactly in decimal; from 2017 they
-    are head counts already.
+    Totals are whole numbers or NULL. Up to 2016 band cells are percentages of the
+    matching total and become head counts, floor(share x total / 100), computed
+    exactly in decimal; from 2017 they are head counts already. Band markers '**'
+    and '-' read as 0.
     """
     lines = yearly_lines(census_files, "AgeGender").filter(F.size("fields") >= AGE_SEX_MIN_FIELDS)
-    totals = [census_number(_field(i), AGE_SEX_MARKERS, to="int") for i in (2, 4, 6)]
+    totals = [integer_cell(_field(i)) for i in (2, 4, 6)]
     with_totals = lines.select("year", "zipcode", "fields",
                                totals[0].alias("tot_pop"), totals[1].alias("male_pop"),
                                totals[2].alias("female_pop"))
@@ -96,7 +98,8 @@ def clean_age_sex(census_files: DataFrame) -> DataFrame:
     def cell(b: Column, offset: int, base: str) -> Column:
         text = F.get(F.col("fields"), b * 6 + offset)
         share = census_number(text, AGE_SEX_MARKERS, to="decimal(20,6)")
-        count = census_number(text, AGE_SEX_MARKERS, to="bigint")
+        count = F.when(text.isin(*AGE_SEX_MARKERS), F.lit(0).cast("bigint")).otherwise(
+            integer_cell(text, "bigint"))
         return F.when(old, share_to_count(share, F.col(base))).otherwise(count)
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(AGE_BANDS - 1)), lambda b: F.struct(
@@ -133,7 +136,7 @@ def _decennial_side(census_files: DataFrame, file_name: str, value: str) -> Data
     lines = (census_files.filter(F.col("file_name") == file_name)
              .filter(~F.coalesce(_field(0).isin(*HEADER_TOKENS), F.lit(False)))
              .filter(F.size("fields") >= DECENNIAL_MIN_FIELDS)
-             .select(zip_from_label(_field(1)).alias("zipcode"), _field(2).try_cast("int").alias(value))
+             .select(zip_from_label(_field(1)).alias("zipcode"), integer_cell(_field(2)).alias(value))
              .filter(F.col("zipcode").isNotNull()))
     return lines.groupBy("zipcode").agg(F.max(value).alias(value))
 

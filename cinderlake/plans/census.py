@@ -138,3 +138,65 @@ def income_fire_correlation_by_year(spark: SparkSession, data_dir: str, first: i
     return per_year.select(
         "year", "zip_count",
         F.when((F.col("zip_count") >= 2) & r.isNotNull() & ~F.isnan(r), r).alias("correlation"))
+
+
+# DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
+_PERIOD_FIRES_SQL = """(SELECT borough, count(zipcode) AS total_incident,
+    count(*) FILTER (WHERE trim(incident_class) IN ('Multiple Dwelling ''A'' - Food on the stove fire',
+      'Multiple Dwelling ''B'' Fire', 'Multiple Dwelling ''A'' - Other fire',
+      'Multiple Dwelling ''A'' - Compactor fire', 'Private Dwelling Fire')) AS housing_fire_incidents
+  FROM fire_incident WHERE year(incident_datetime) BETWEEN 2011 AND 2020 GROUP BY borough)"""
+
+CLEAN_MEAN_INCOME_SQL = "SELECT * FROM mean_income"
+CLEAN_MEDIAN_INCOME_SQL = "SELECT * FROM median_income"
+CLEAN_AGE_SEX_SQL = "SELECT * FROM age_sex"
+COMBINE_CENSUS_SQL = "SELECT * FROM census"
+COMBINE_DECENNIAL_SQL = "SELECT * FROM decennial"
+INCOME_EXTREMES_BY_YEAR_SQL = """
+SELECT y.year, y.lo AS min_mean_income,
+       (SELECT min(m.zipcode) FROM mean_income m WHERE m.year = y.year AND m.mean_income = y.lo) AS min_zipcode,
+       y.hi AS max_mean_income,
+       (SELECT min(m.zipcode) FROM mean_income m WHERE m.year = y.year AND m.mean_income = y.hi) AS max_zipcode
+FROM (SELECT year, min(mean_income) AS lo, max(mean_income) AS hi FROM mean_income
+      WHERE mean_income IS NOT NULL GROUP BY year) y"""
+HOUSING_AND_FIRES_SQL = f"""
+SELECT p.borough, p.total_pop, p.total_housing, f.total_incident, f.housing_fire_incidents
+FROM (SELECT borough, CAST(sum(population) AS BIGINT) AS total_pop, CAST(sum(housing_units) AS BIGINT) AS total_housing
+      FROM decennial GROUP BY borough) p
+JOIN {_PERIOD_FIRES_SQL} f ON p.borough = f.borough"""
+INCOME_AND_FIRES_SQL = f"""
+SELECT i.*, f.total_incident FROM (
+  SELECT borough, sum(mean_income) / 10 AS mean_income, sum(mean_income_white) / 10 AS mean_income_white,
+         sum(mean_income_black) / 10 AS mean_income_black, sum(mean_income_asian) / 10 AS mean_income_asian,
+         sum(median_income) / 10 AS median_income, sum(median_income_white) / 10 AS median_income_white,
+         sum(median_income_black) / 10 AS median_income_black, sum(median_income_asian) / 10 AS median_income_asian
+  FROM census GROUP BY borough) i
+JOIN {_PERIOD_FIRES_SQL} f ON i.borough = f.borough"""
+WEIGHTED_INCOME_AND_FIRES_SQL = f"""
+SELECT i.borough, i.mean_income, i.median_income, f.total_incident FROM (
+  SELECT borough,
+         CASE WHEN sum(tot_pop) <> 0 THEN sum(mean_income * tot_pop) / sum(tot_pop) END AS mean_income,
+         avg(median_income) AS median_income
+  FROM census GROUP BY borough) i
+JOIN {_PERIOD_FIRES_SQL} f ON i.borough = f.borough"""
+FIRES_PER_CAPITA_BY_ZIP_YEAR_SQL = """
+SELECT c.year, c.zipcode, coalesce(f.n, 0) AS fires, c.tot_pop,
+       CASE WHEN c.tot_pop <> 0 THEN coalesce(f.n, 0) * 1000.0 / c.tot_pop END AS fires_per_1000
+FROM census c
+LEFT JOIN (SELECT zipcode, year(incident_datetime) AS year, count(*) AS n FROM fire_incident
+           WHERE zipcode IS NOT NULL GROUP BY ALL) f ON c.zipcode = f.zipcode AND c.year = f.year
+WHERE c.year BETWEEN 2011 AND 2020"""
+FIRES_PER_HOUSING_UNIT_BY_ZIP_SQL = """
+SELECT d.zipcode, coalesce(f.n, 0) AS fires, d.housing_units,
+       CASE WHEN d.housing_units <> 0 THEN coalesce(f.n, 0) * 1000.0 / d.housing_units END AS fires_per_1000_units
+FROM decennial d
+LEFT JOIN (SELECT zipcode, count(*) AS n FROM fire_incident
+           WHERE year(incident_datetime) BETWEEN 2011 AND 2020 GROUP BY zipcode) f ON d.zipcode = f.zipcode"""
+INCOME_FIRE_CORRELATION_BY_YEAR_SQL = """
+SELECT c.year, count(*) FILTER (WHERE c.mean_income > 0) AS zip_count,
+       CASE WHEN count(*) FILTER (WHERE c.mean_income > 0) >= 2
+            THEN corr(coalesce(f.n, 0), c.mean_income) FILTER (WHERE c.mean_income > 0) END AS correlation
+FROM census c
+LEFT JOIN (SELECT zipcode, year(incident_datetime) AS year, count(*) AS n FROM fire_incident
+           WHERE zipcode IS NOT NULL GROUP BY ALL) f ON c.zipcode = f.zipcode AND c.year = f.year
+WHERE c.year BETWEEN 2011 AND 2020 GROUP BY c.year"""

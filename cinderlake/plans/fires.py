@@ -190,3 +190,65 @@ def approx_distinct_alarm_boxes(spark: SparkSession, data_dir: str, rsd: float =
     return fires.groupBy("borough", "year").agg(
         F.count(F.lit(1)).alias("fires"),
         F.approx_count_distinct("alarm_box_number", rsd).alias("distinct_boxes"))
+
+
+# DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
+CLEAN_FIRE_INCIDENTS_SQL = "SELECT * FROM fire_incident"
+INCIDENTS_BY_BOROUGH_SQL = "SELECT borough, count(*) AS incidents_per_borough FROM fire_incident GROUP BY borough"
+TOTAL_FIRES_BY_BOROUGH_SQL = "SELECT borough, count(*) AS total_fire_incidents FROM fire_incident GROUP BY borough"
+INCIDENTS_BY_BOROUGH_YEAR_SQL = """
+SELECT borough, CAST(year(incident_datetime) AS INTEGER) AS incident_year, count(*) AS count_per_year
+FROM fire_incident GROUP BY ALL ORDER BY borough ASC NULLS LAST, incident_year ASC NULLS LAST"""
+INCIDENTS_BY_PRECINCT_SQL = """
+SELECT borough, police_precinct, count(*) AS incident_count FROM fire_incident GROUP BY ALL
+ORDER BY borough DESC NULLS LAST"""
+INCIDENTS_BY_GROUP_YEAR_SQL = """
+SELECT incident_class_group, CAST(year(incident_datetime) AS INTEGER) AS year, count(*) AS incident_count
+FROM fire_incident GROUP BY ALL"""
+INCIDENTS_BY_CLASS_SQL = """
+SELECT incident_class_group, incident_class, count(*) AS incident_count FROM fire_incident GROUP BY ALL"""
+AVG_TRAVEL_TIME_SQL = """
+SELECT CAST(year(incident_datetime) AS INTEGER) AS year, borough, avg(travel_time_seconds) AS avg_travel_seconds
+FROM fire_incident GROUP BY ALL ORDER BY borough ASC NULLS LAST, year ASC NULLS LAST"""
+AVG_RESPONSE_TIME_SQL = """
+SELECT CAST(year(incident_datetime) AS INTEGER) AS year, borough, avg(response_time_seconds) AS avg_response_seconds
+FROM fire_incident GROUP BY ALL ORDER BY borough ASC NULLS LAST, year ASC NULLS LAST"""
+INCIDENTS_IN_PERIOD_SQL = """
+SELECT borough, count(zipcode) AS total_incident FROM fire_incident
+WHERE year(incident_datetime) BETWEEN 2011 AND 2020 GROUP BY borough"""
+RESPONSE_TIME_SUMMARY_SQL = """
+SELECT min(response_time_seconds) AS min_response_seconds, max(response_time_seconds) AS max_response_seconds,
+       avg(response_time_seconds) AS avg_response_seconds FROM fire_incident"""
+INCIDENT_VALUE_FREQUENCIES_SQL = """
+SELECT 'borough' AS column_name, borough AS value, count(*) AS row_count FROM fire_incident GROUP BY borough
+UNION ALL
+SELECT 'incident_class', incident_class, count(*) FROM fire_incident GROUP BY incident_class
+UNION ALL
+SELECT 'incident_class_group', incident_class_group, count(*) FROM fire_incident GROUP BY incident_class_group"""
+INCIDENTS_BY_HOUR_OF_DAY_SQL = """
+SELECT borough, CAST(hour(incident_datetime) AS INTEGER) AS hour_of_day, count(*) AS fire_count
+FROM fire_incident WHERE incident_datetime IS NOT NULL GROUP BY ALL"""
+TOP_ALARM_BOXES_BY_BOROUGH_SQL = """
+SELECT borough, CAST(rank AS INTEGER) AS rank, alarm_box_number, fire_count FROM (
+  SELECT borough, alarm_box_number, count(*) AS fire_count,
+         row_number() OVER (PARTITION BY borough ORDER BY count(*) DESC, alarm_box_number ASC) AS rank
+  FROM fire_incident GROUP BY borough, alarm_box_number)
+WHERE rank <= 10"""
+ZIP_BOROUGH_MISMATCH_SQL = """
+SELECT borough, zip_borough, count(*) AS incident_count FROM (
+  SELECT borough, CASE WHEN CAST(zipcode AS HUGEINT) BETWEEN 10001 AND 10282 THEN 'MANHATTAN'
+                       WHEN CAST(zipcode AS HUGEINT) BETWEEN 10301 AND 10314 THEN 'RICHMOND / STATEN ISLAND'
+                       WHEN CAST(zipcode AS HUGEINT) BETWEEN 10451 AND 10475 THEN 'BRONX'
+                       WHEN CAST(zipcode AS HUGEINT) BETWEEN 11201 AND 11256 THEN 'BROOKLYN'
+                       ELSE 'QUEENS' END AS zip_borough
+  FROM fire_incident WHERE zipcode IS NOT NULL)
+WHERE borough IS DISTINCT FROM zip_borough GROUP BY ALL"""
+MEDIAN_RESPONSE_TIME_BY_BOROUGH_YEAR_SQL = """
+SELECT borough, CAST(year(incident_datetime) AS INTEGER) AS year, count(*) AS fires,
+       CAST(median(response_time_seconds) AS DOUBLE) AS median_response_seconds
+FROM fire_incident WHERE incident_datetime IS NOT NULL GROUP BY ALL"""
+INCIDENTS_BY_ALARM_SOURCE_YEAR_SQL = """
+SELECT alarm_src, CAST(year(incident_datetime) AS INTEGER) AS year, count(*) AS incident_count
+FROM fire_incident GROUP BY ALL"""
+FIRES_BY_ALARM_LOCATION_SQL = """
+SELECT borough, alarm_location, count(*) AS fire_count FROM fire_incident GROUP BY ALL"""

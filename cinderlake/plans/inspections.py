@@ -112,3 +112,48 @@ def profile_inspections_by_zip_year(spark: SparkSession, data_dir: str) -> DataF
     keyed = rows.select(F.when(valid, F.col("zipcode")).otherwise(F.lit(INVALID_BUCKET)).alias("zipcode"),
                         F.when(valid, F.col("year")).alias("year"))
     return count_by(keyed, ["zipcode", "year"], "inspection_count")
+
+
+# DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
+def _status_summary_sql(keys: str) -> str:
+    return f"""
+SELECT {keys}, avg(n) AS avg_inspections_per_year, CAST(sum(n) AS BIGINT) AS total_inspections_per_year,
+       CAST(coalesce(sum(n) FILTER (WHERE status = 'APPROVAL'), 0) AS BIGINT) AS total_approved_inspections,
+       CAST(coalesce(sum(n) FILTER (WHERE status LIKE 'NOT%'), 0) AS BIGINT) AS total_not_approved_inspections
+FROM (SELECT {keys}, status, count(*) AS n FROM inspection GROUP BY {keys}, status) GROUP BY {keys}"""
+
+
+CLEAN_INSPECTIONS_SQL = "SELECT * FROM inspection"
+AVG_INSPECTIONS_BY_YEAR_SQL = """
+SELECT year, CAST(count(*) AS DOUBLE) AS avg_inspections_per_year FROM inspection GROUP BY year"""
+TOTAL_INSPECTIONS_BY_YEAR_SQL = "SELECT year, count(*) AS total_inspections_per_year FROM inspection GROUP BY year"
+INSPECTION_STATUS_BY_YEAR_SQL = _status_summary_sql("year")
+INSPECTION_STATUS_BY_BOROUGH_YEAR_SQL = _status_summary_sql("borough, year")
+INSPECTION_STATUS_BY_ZIP_YEAR_SQL = _status_summary_sql("zipcode, year")
+INSPECTIONS_BY_STATUS_SQL = "SELECT status, count(*) AS inspection_count FROM inspection GROUP BY status"
+INSPECTIONS_BY_BOROUGH_SQL = "SELECT borough, count(*) AS inspection_count FROM inspection GROUP BY borough"
+INSPECTIONS_BY_ZIP_SQL = "SELECT zipcode, count(*) AS inspection_count FROM inspection GROUP BY zipcode"
+INSPECTIONS_BY_ZIP_IN_BOROUGH_SQL = """
+SELECT zipcode, count(*) AS inspection_count FROM inspection WHERE borough = 'MANHATTAN' GROUP BY zipcode"""
+INSPECTION_FREQUENCY_SQL = """
+SELECT borough, count(*) AS num_inspections, min(insp_date) AS first_inspection, max(insp_date) AS last_inspection
+FROM inspection GROUP BY borough ORDER BY num_inspections DESC"""
+INSPECTION_APPROVAL_RATE_BY_ZIP_SQL = """
+SELECT zipcode, count(*) AS total, count(*) FILTER (WHERE status = 'APPROVAL') AS approved,
+       count(*) FILTER (WHERE status LIKE 'NOT%') AS not_approved,
+       CASE WHEN count(*) FILTER (WHERE status = 'APPROVAL' OR status LIKE 'NOT%') > 0
+            THEN count(*) FILTER (WHERE status = 'APPROVAL')
+                 / count(*) FILTER (WHERE status = 'APPROVAL' OR status LIKE 'NOT%') END AS approval_rate
+FROM inspection WHERE zipcode IS NOT NULL GROUP BY zipcode"""
+PROFILE_INSPECTIONS_BY_ZIP_SQL = """
+SELECT CASE WHEN regexp_full_match(zipcode, '[0-9]{5}') THEN zipcode ELSE 'Invalid/Other' END AS zipcode,
+       count(*) AS inspection_count FROM inspection GROUP BY 1"""
+PROFILE_INSPECTIONS_BY_BOROUGH_YEAR_SQL = """
+SELECT CASE WHEN known THEN borough ELSE 'Invalid/Other' END AS borough, CASE WHEN known THEN year END AS year,
+       count(*) AS inspection_count
+FROM (SELECT *, coalesce(borough IN ('MANHATTAN', 'BRONX', 'BROOKLYN', 'QUEENS', 'RICHMOND / STATEN ISLAND'), false)
+                AS known FROM inspection) GROUP BY 1, 2"""
+PROFILE_INSPECTIONS_BY_ZIP_YEAR_SQL = """
+SELECT CASE WHEN ok THEN zipcode ELSE 'Invalid/Other' END AS zipcode, CASE WHEN ok THEN year END AS year,
+       count(*) AS inspection_count
+FROM (SELECT *, coalesce(regexp_full_match(zipcode, '[0-9]{5}'), false) AS ok FROM inspection) GROUP BY 1, 2"""

@@ -59,3 +59,39 @@ def borough_year_overview(spark: SparkSession, data_dir: str, first: int = FIRST
         "borough", "year", n_fires.alias("fires"), "avg_response_seconds",
         F.coalesce(F.col("inspections"), F.lit(0)).alias("inspections"), pop.alias("population"),
         F.when(pop != 0, n_fires * 100000.0 / pop).alias("fires_per_100k"))
+
+
+# DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
+ZIP_FIRE_SAFETY_PROFILE_SQL = """
+SELECT z.zipcode,
+       CASE WHEN TRY_CAST(z.zipcode AS HUGEINT) IS NULL THEN NULL
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 10001 AND 10282 THEN 'MANHATTAN'
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 10301 AND 10314 THEN 'RICHMOND / STATEN ISLAND'
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 10451 AND 10475 THEN 'BRONX'
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 11201 AND 11256 THEN 'BROOKLYN'
+            ELSE 'QUEENS' END AS borough,
+       coalesce(f.n, 0) AS fires, coalesce(h.n, 0) AS hydrants, coalesce(i.n, 0) AS inspections,
+       d.population, d.housing_units, c.avg_mean_income,
+       CASE WHEN d.population <> 0 THEN coalesce(f.n, 0) * 1000.0 / d.population END AS fires_per_1000_residents
+FROM (SELECT DISTINCT zipcode FROM zip_areas) z
+LEFT JOIN (SELECT zipcode, count(*) AS n FROM fire_incident
+           WHERE year(incident_datetime) BETWEEN 2011 AND 2020 GROUP BY zipcode) f ON z.zipcode = f.zipcode
+LEFT JOIN (SELECT zipcode, count(*) AS n FROM hydrants GROUP BY zipcode) h ON z.zipcode = h.zipcode
+LEFT JOIN (SELECT zipcode, count(*) AS n FROM inspection GROUP BY zipcode) i ON z.zipcode = i.zipcode
+LEFT JOIN decennial d ON z.zipcode = d.zipcode
+LEFT JOIN (SELECT zipcode, avg(mean_income) AS avg_mean_income FROM census GROUP BY zipcode) c
+  ON z.zipcode = c.zipcode"""
+BOROUGH_YEAR_OVERVIEW_SQL = """
+SELECT g.borough, CAST(g.year AS INTEGER) AS year, coalesce(f.n, 0) AS fires, f.avg_response AS avg_response_seconds,
+       coalesce(i.n, 0) AS inspections, CAST(coalesce(c.pop, 0) AS BIGINT) AS population,
+       CASE WHEN coalesce(c.pop, 0) <> 0 THEN coalesce(f.n, 0) * 100000.0 / c.pop END AS fires_per_100k
+FROM (SELECT b.borough, y.year FROM
+        (VALUES ('MANHATTAN'), ('BRONX'), ('BROOKLYN'), ('QUEENS'), ('RICHMOND / STATEN ISLAND')) b(borough),
+        range(2011, 2021) y(year)) g
+LEFT JOIN (SELECT borough, year(incident_datetime) AS year, count(*) AS n, avg(response_time_seconds) AS avg_response
+           FROM fire_incident WHERE incident_datetime IS NOT NULL GROUP BY ALL) f
+  ON g.borough = f.borough AND g.year = f.year
+LEFT JOIN (SELECT borough, year, count(*) AS n FROM inspection GROUP BY ALL) i
+  ON g.borough = i.borough AND g.year = i.year
+LEFT JOIN (SELECT borough, year, sum(tot_pop) AS pop FROM census GROUP BY ALL) c
+  ON g.borough = c.borough AND g.year = c.year"""

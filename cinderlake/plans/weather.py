@@ -123,3 +123,66 @@ def weather_hour_coverage(spark: SparkSession, data_dir: str, first: int = FIRST
         "year", (days * 24).cast("int").alias("expected_hours"), present.alias("present_hours"),
         ((days * 24).cast("long") - present).alias("missing_hours"),
         F.coalesce(F.col("repeated_hours"), F.lit(0)).cast("long").alias("repeated_hours"))
+
+
+# DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
+_TEMPERATURE_BAND_SQL = """CASE WHEN temperature < 0 THEN '<0' WHEN temperature >= 0 AND temperature <= 15 THEN '0-15'
+  WHEN temperature > 15 AND temperature <= 30 THEN '15-30' ELSE '30+' END"""
+_PRECIPITATION_BAND_SQL = """CASE WHEN precipitation = 0 THEN 'No rain'
+  WHEN precipitation >= 0.1 AND precipitation <= 0.9 THEN 'Light Showers'
+  WHEN precipitation >= 1 AND precipitation <= 10 THEN 'Moderate Showers' ELSE 'Heavy Showers' END"""
+_WINDSPEED_BAND_SQL = """CASE WHEN windspeed >= 0 AND windspeed <= 10 THEN '<10'
+  WHEN windspeed > 10 AND windspeed <= 20 THEN '10-20' WHEN windspeed > 20 AND windspeed <= 30 THEN '20-30'
+  WHEN windspeed > 30 AND windspeed <= 40 THEN '30-40' ELSE '40+' END"""
+
+
+def _band_sql(band: str, label: str, freq: str) -> str:
+    return f"""
+WITH banded AS (SELECT capture_time, {band} AS {label} FROM weather)
+SELECT p.{label}, p.incident_count, h.{freq} FROM
+  (SELECT b.{label}, count(*) AS incident_count FROM fire_incident f
+   JOIN banded b ON f.incident_rounded_datetime = b.capture_time GROUP BY b.{label}) p
+LEFT JOIN (SELECT {label}, count(*) AS {freq} FROM banded GROUP BY {label}) h ON p.{label} = h.{label}
+ORDER BY p.{label}"""
+
+
+CLEAN_WEATHER_SQL = "SELECT * FROM weather"
+INCIDENTS_BY_TEMPERATURE_SQL = _band_sql(_TEMPERATURE_BAND_SQL, "temperature_range", "temperature_frequency")
+INCIDENTS_BY_PRECIPITATION_SQL = _band_sql(_PRECIPITATION_BAND_SQL, "precipitation_range", "precipitation_frequency")
+INCIDENTS_BY_WINDSPEED_SQL = _band_sql(_WINDSPEED_BAND_SQL, "windspeed_range", "windspeed_frequency")
+RESPONSE_TIME_BY_TEMPERATURE_BAND_SQL = f"""
+SELECT {_TEMPERATURE_BAND_SQL} AS temperature_range, count(*) AS fire_count,
+       avg(f.response_time_seconds) AS avg_response_seconds
+FROM fire_incident f JOIN weather w ON f.incident_rounded_datetime = w.capture_time GROUP BY 1"""
+INCIDENTS_WITH_WEATHER_SQL = """
+SELECT f.borough, f.zipcode, f.incident_class_group, f.incident_class, f.incident_datetime,
+       f.incident_rounded_datetime, f.response_time_seconds, w.temperature, w.precipitation, w.rain,
+       w.windspeed, w.cloudcover_percent
+FROM fire_incident f JOIN weather w ON f.incident_rounded_datetime = w.capture_time"""
+TEMPERATURE_RANGE_BY_YEAR_SQL = """
+SELECT CAST(year(capture_time) AS INTEGER) AS year, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature FROM weather GROUP BY 1"""
+TEMPERATURE_RANGE_BY_MONTH_SQL = """
+SELECT strftime(capture_time, '%B') AS month, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature FROM weather GROUP BY 1"""
+WEATHER_NAN_HOURS_BY_DAY_SQL = """
+SELECT CAST(try_strptime(capture_time, '%Y-%m-%dT%H:%M') AS DATE) AS day, count(*) AS nan_rows
+FROM weather_hourly
+WHERE strftime(try_strptime(capture_time, '%Y-%m-%dT%H:%M'), '%Y-%m-%dT%H:%M') = capture_time
+  AND (coalesce(lower(CAST(temperature AS VARCHAR)) = 'nan', true) OR coalesce(lower(CAST(precipitation AS VARCHAR)) = 'nan', true) OR coalesce(lower(CAST(rain AS VARCHAR)) = 'nan', true)
+    OR coalesce(lower(CAST(cloudcover_percent AS VARCHAR)) = 'nan', true) OR coalesce(lower(CAST(cloudcover_low_percent AS VARCHAR)) = 'nan', true)
+    OR coalesce(lower(CAST(cloudcover_mid_percent AS VARCHAR)) = 'nan', true) OR coalesce(lower(CAST(cloudcover_high_percent AS VARCHAR)) = 'nan', true)
+    OR coalesce(lower(CAST(windspeed AS VARCHAR)) = 'nan', true) OR coalesce(lower(CAST(winddirection AS VARCHAR)) = 'nan', true))
+GROUP BY 1"""
+WEATHER_HOUR_COVERAGE_SQL = """
+WITH per_hour AS (SELECT capture_time, count(*) AS n FROM weather GROUP BY capture_time),
+     per_year AS (SELECT year(capture_time) AS year, count(*) AS present, count(*) FILTER (WHERE n > 1) AS repeated
+                  FROM per_hour GROUP BY 1)
+SELECT CAST(y.year AS INTEGER) AS year,
+       CAST(datediff('hour', make_timestamp(y.year, 1, 1, 0, 0, 0), make_timestamp(y.year + 1, 1, 1, 0, 0, 0))
+            AS INTEGER) AS expected_hours,
+       coalesce(p.present, 0) AS present_hours,
+       datediff('hour', make_timestamp(y.year, 1, 1, 0, 0, 0), make_timestamp(y.year + 1, 1, 1, 0, 0, 0))
+         - coalesce(p.present, 0) AS missing_hours,
+       coalesce(p.repeated, 0) AS repeated_hours
+FROM range(2011, 2023) y(year) LEFT JOIN per_year p ON p.year = y.year"""

@@ -125,3 +125,13 @@ def stream_inspection_status_counts(spark: SparkSession, data_dir: str) -> DataF
     counts = inspection_status_counts(read_stream(spark, table_path(data_dir, "inspection_raw")))
     start_running_counts(counts, f"{run}/updates", f"{run}/checkpoint").awaitTermination()
     return read_running_counts(spark, f"{run}/updates", ["borough", "year", "status"], "inspection_count")
+
+
+# DuckDB statements of the final results over the cleaned tables (see plans.catalog.standalone_sql):
+# a stream over the whole table must end where the batch job does.
+STREAM_CLEAN_INCIDENTS_SQL = "SELECT * FROM fire_incident"
+STREAM_FIRES_BY_BOROUGH_HOUR_SQL = """
+SELECT borough, incident_rounded_datetime AS hour, count(*) AS fire_count FROM fire_incident
+WHERE incident_rounded_datetime IS NOT NULL GROUP BY ALL"""
+STREAM_INSPECTION_STATUS_COUNTS_SQL = """
+SELECT borough, year, status, count(*) AS inspection_count FROM inspection GROUP BY ALL"""
