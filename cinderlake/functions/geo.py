@@ -37,8 +37,8 @@ def to_fixed(degrees: Column) -> Column:
 def fixed_ring(ring: Column) -> Column:
     """Ring of {lon, lat} doubles as a closed ring of {x, y} fixed-point longs."""
     pts = F.transform(ring, lambda p: F.struct(to_fixed(p["lon"]).alias("x"), to_fixed(p["lat"]).alias("y")))
-    first = F.element_at(pts, 1)
-    last = F.element_at(pts, -1)
+    first = F.get(pts, 0)
+    last = F.get(pts, F.size(pts) - 1)
     return F.when((first["x"] == last["x"]) & (first["y"] == last["y"]), pts).otherwise(
         F.concat(pts, F.array(first)))
 

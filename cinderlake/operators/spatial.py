@@ -56,5 +56,5 @@ def assign_zip(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: str =
                .withColumn("cy", F.floor(F.col("_py") / cell)))
     joined = located.join(area_cells(areas, cell_degrees), ["cx", "cy"], "inner")
     holding = F.filter("candidates", lambda c: ring_holds(c["ring"], F.col("_px"), F.col("_py")))
-    resolved = joined.withColumn("zipcode", F.element_at(holding, 1)["zipcode"])
+    resolved = joined.withColumn("zipcode", F.get(holding, 0)["zipcode"])
     return resolved.filter(F.col("zipcode").isNotNull()).drop("cx", "cy", "_px", "_py", "candidates")

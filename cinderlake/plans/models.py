@@ -61,34 +61,42 @@ def _in_training_set(train_share: float):
 
 
 def response_time_model(spark: SparkSession, data_dir: str, train_share: float = 0.8,
-                        reg_param: float = 0.1) -> DataFrame:
+                        reg_param: float = 1.0, loss: str = "log") -> DataFrame:
     """Train a linear model of response time on borough, ZIP, class, hour and weather,
     and score every fire-weather pair.
 
-    Categories are one-hot encoded, with unseen values mapped to their own slot.
+    Categories are one-hot encoded, unseen values getting a slot of their own.
+    Response times are heavily skewed (a few calls stay open for hours), so by
+    default the model is fitted to log(1 + seconds) and predictions are mapped
+    back; ``loss="huber"`` fits seconds directly with a Huber loss instead.
     ``split`` tells whether a row was used for training or held out.
     """
     data = FireData(spark, data_dir)
     weather = data.weather.select("capture_time", *WEATHER_TERMS)
+    seconds = F.col("response_time_seconds").cast("double")
     rows = (join_fires_weather(data.fires, weather)
             .select("borough", F.coalesce("zipcode", F.lit("unknown")).alias("zipcode"), "incident_class",
                     "incident_datetime", F.hour("incident_datetime").alias("hour_of_day"),
-                    *WEATHER_TERMS, F.col("response_time_seconds").cast("double").alias("response_time_seconds"))
-            .withColumn("split", F.when(_in_training_set(train_share), F.lit("train")).otherwise(F.lit("test"))))
+                    *WEATHER_TERMS, seconds.alias("response_time_seconds"))
+            .withColumn("split", F.when(_in_training_set(train_share), F.lit("train")).otherwise(F.lit("test")))
+            .withColumn("label", F.log1p(seconds) if loss == "log" else seconds))
     cats = ["borough", "zipcode", "incident_class"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats] + ["hour_of_day"],
                             outputCols=[f"{c}_vec" for c in cats] + ["hour_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["hour_vec", *WEATHER_TERMS],
-                                outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="response_time_seconds",
-                                  predictionCol="predicted_response_seconds", regParam=reg_param,
-                                  elasticNetParam=0.0, solver="normal")
-    model = Pipeline(stages=[*indexers, encoder, assembler, regression]).fit(
-        rows.filter(F.col("split") == "train"))
+                                outputCol="features", handleInvalid="keep")
+    if loss == "huber":
+        regression = LinearRegression(labelCol="label", predictionCol="_prediction", regParam=reg_param,
+                                      loss="huber", solver="l-bfgs")
+    else:
+        regression = LinearRegression(labelCol="label", predictionCol="_prediction", regParam=reg_param,
+                                      elasticNetParam=0.0, solver="normal")
+    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(rows.filter(F.col("split") == "train"))
+    prediction = F.expm1("_prediction") if loss == "log" else F.col("_prediction")
     return model.transform(rows).select(
         "borough", "zipcode", "incident_class", "incident_datetime", "hour_of_day", *WEATHER_TERMS,
-        "response_time_seconds", "predicted_response_seconds", "split")
+        "response_time_seconds", prediction.alias("predicted_response_seconds"), "split")
 
 
 def hydrant_service_clusters(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 7) -> DataFrame:

@@ -52,3 +52,14 @@ def diff(spark_rows, duck_rows, digits: int = 6, show: int = 5) -> str:
     only_a = list((a - b).elements())[:show]
     only_b = list((b - a).elements())[:show]
     return (f"spark={sum(a.values())} duckdb={sum(b.values())}\n only spark: {only_a}\n only duckdb: {only_b}")
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
