@@ -10,17 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9]) ([AaPp][Mm])$"
-_ISO_MINUTE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})$"
-_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+US_TIMESTAMP_FORMAT = "M/d/yyyy h:mm:ss a"
+ISO_MINUTE_FORMAT = "yyyy-MM-dd'T'HH:mm"
+US_DATE_FORMAT = "MM/dd/yyyy"
+_US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx)
+def parse_ntz(col: Column, fmt: str) -> Column:
+    """Parse text with a datetime pattern into ``timestamp_ntz``; NULL when it does not parse.
 
-
-def _int_part(col: Column, pattern: str, idx: int) -> Column:
-    return _part(col, pattern, idx).try_cast("int")
+    ``to_timestamp_ntz`` reads the wall clock without any time zone but raises on bad
+    input under ANSI mode, so it only runs on text that ``try_to_timestamp`` accepts
+    with the same pattern. Both are single formatter calls that stay in generated
+    code, so the expression stays cheap even where the optimizer copies it into a
+    pushed-down filter.
+    """
+    return F.when(F.try_to_timestamp(col, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(col, F.lit(fmt)))
 
 
 def parse_us_timestamp(col: Column) -> Column:
@@ -29,15 +34,7 @@ def parse_us_timestamp(col: Column) -> Column:
     Hours run 1-12 with an AM/PM marker. Anything else, including impossible dates
     such as 30 February, gives NULL.
     """
-    ok = F.coalesce(col.rlike(_US_TIMESTAMP), F.lit(False))
-    hour12 = _int_part(col, _US_TIMESTAMP, 4)
-    pm = F.upper(_part(col, _US_TIMESTAMP, 7)) == F.lit("PM")
-    hour24 = F.when(pm, hour12 % 12 + 12).otherwise(hour12 % 12)
-    ts = F.try_make_timestamp_ntz(
-        _int_part(col, _US_TIMESTAMP, 3), _int_part(col, _US_TIMESTAMP, 1),
-        _int_part(col, _US_TIMESTAMP, 2), hour24, _int_part(col, _US_TIMESTAMP, 5),
-        _int_part(col, _US_TIMESTAMP, 6))
-    return F.when(ok & hour12.between(1, 12), ts)
+    return parse_ntz(col, US_TIMESTAMP_FORMAT)
 
 
 def parse_iso_minute(col: Column) -> Column:
@@ -46,22 +43,14 @@ def parse_iso_minute(col: Column) -> Column:
     Only text that formats back to itself passes: hour 24, seconds, padding or
     words give NULL.
     """
-    ok = F.coalesce(col.rlike(_ISO_MINUTE), F.lit(False))
-    hour = _int_part(col, _ISO_MINUTE, 4)
-    minute = _int_part(col, _ISO_MINUTE, 5)
-    ts = F.try_make_timestamp_ntz(
-        _int_part(col, _ISO_MINUTE, 1), _int_part(col, _ISO_MINUTE, 2),
-        _int_part(col, _ISO_MINUTE, 3), hour, minute, F.lit(0))
-    return F.when(ok & (hour <= 23) & (minute <= 59), ts)
+    ts = parse_ntz(col, ISO_MINUTE_FORMAT)
+    return F.when(F.date_format(ts, ISO_MINUTE_FORMAT) == col, ts)
 
 
 def parse_us_date(col: Column) -> Column:
     """Parse strict 'MM/dd/yyyy' text into a date; invalid calendar dates give NULL."""
     ok = F.coalesce(col.rlike(_US_DATE), F.lit(False))
-    ts = F.try_make_timestamp_ntz(
-        _int_part(col, _US_DATE, 3), _int_part(col, _US_DATE, 1),
-        _int_part(col, _US_DATE, 2), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(ok, F.to_date(ts))
+    return F.when(ok, F.try_to_date(col, US_DATE_FORMAT))
 
 
 def round_to_hour(ts: Column) -> Column:

@@ -63,15 +63,17 @@ def clean_incidents(dispatch: DataFrame) -> DataFrame:
     fields are present and not the word 'null'. Values are not trimmed. Times are
     parsed from 12-hour text, the address is normalized, a ZIP that is not all digits
     becomes NULL, and the incident time rounded to the hour is added.
+
+    The projection is staged so the hour rounding reuses each parsed time instead
+    of parsing the text again.
     """
-    started = parse_us_timestamp(F.col("incident_datetime"))
-    return dispatch.filter(is_fire_record(dispatch)).select(
+    kept = dispatch.filter(is_fire_record(dispatch)).select(
         F.col("incident_borough").alias("borough"),
         F.when(all_digits(F.col("zipcode")), F.col("zipcode")).alias("zipcode"),
         normalize_address(F.col("alarm_box_location")).alias("alarm_location"),
         F.col("incident_classification_group").alias("incident_class_group"),
         F.col("incident_classification").alias("incident_class"),
-        started.alias("incident_datetime"),
+        parse_us_timestamp(F.col("incident_datetime")).alias("incident_datetime"),
         parse_us_timestamp(F.col("incident_close_datetime")).alias("incident_close_time"),
         F.col("incident_response_seconds_qy").cast("int").alias("response_time_seconds"),
         F.col("incident_travel_tm_seconds_qy").cast("int").alias("travel_time_seconds"),
@@ -80,7 +82,12 @@ def clean_incidents(dispatch: DataFrame) -> DataFrame:
         F.col("alarm_source_description_tx").alias("alarm_src"),
         F.col("engines_assigned_quantity").cast("int").alias("engines_assigned"),
         F.col("ladders_assigned_quantity").cast("int").alias("ladders_assigned"),
-        round_to_hour(started).alias("incident_rounded_datetime"),
+    )
+    return kept.select(
+        "borough", "zipcode", "alarm_location", "incident_class_group", "incident_class",
+        "incident_datetime", "incident_close_time", "response_time_seconds", "travel_time_seconds",
+        "alarm_box_number", "police_precinct", "alarm_src", "engines_assigned", "ladders_assigned",
+        round_to_hour(F.col("incident_datetime")).alias("incident_rounded_datetime"),
     )
 
 
@@ -102,9 +109,9 @@ def clean_weather(raw: DataFrame) -> DataFrame:
 
     Repeated hours and repeated rows are kept; measures are not range-checked.
     """
-    return raw.filter(weather_time_ok() & weather_complete()).select(
-        parse_iso_minute(F.col("capture_time")).alias("capture_time"),
-        *[F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES])
+    return raw.select(parse_iso_minute(F.col("capture_time")).alias("_time"), *WEATHER_MEASURES).filter(
+        F.col("_time").isNotNull() & weather_complete()).select(
+        F.col("_time").alias("capture_time"), *[F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES])
 
 
 def clean_inspections(raw: DataFrame) -> DataFrame:
