@@ -14,6 +14,10 @@ US_TIMESTAMP_FORMAT = "M/d/yyyy h:mm:ss a"
 ISO_MINUTE_FORMAT = "yyyy-MM-dd'T'HH:mm"
 US_DATE_FORMAT = "MM/dd/yyyy"
 _US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+_ISO_MINUTE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+# English month names, January to December.
+MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August", "September",
+               "October", "November", "December")
 
 
 def parse_ntz(col: Column, fmt: str) -> Column:
@@ -41,10 +45,11 @@ def parse_iso_minute(col: Column) -> Column:
     """Parse strict 'yyyy-MM-ddTHH:mm' text into ``timestamp_ntz``.
 
     Only text that formats back to itself passes: hour 24, seconds, padding or
-    words give NULL.
+    words give NULL. The exact shape is checked on the text, since formatting a
+    ``timestamp_ntz`` goes through the session time zone.
     """
-    ts = parse_ntz(col, ISO_MINUTE_FORMAT)
-    return F.when(F.date_format(ts, ISO_MINUTE_FORMAT) == col, ts)
+    ok = F.coalesce(col.rlike(_ISO_MINUTE), F.lit(False))
+    return F.when(ok, parse_ntz(col, ISO_MINUTE_FORMAT))
 
 
 def parse_us_date(col: Column) -> Column:
@@ -53,6 +58,11 @@ def parse_us_date(col: Column) -> Column:
     return F.when(ok, F.try_to_date(col, US_DATE_FORMAT))
 
 
+def month_name(ts: Column) -> Column:
+    """English month name of a date or wall-clock time, independent of the session zone."""
+    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(ts))
+
+
 def round_to_hour(ts: Column) -> Column:
     """Round a wall-clock time to the nearest hour; minute 30 and later round up.
 

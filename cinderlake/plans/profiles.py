@@ -25,7 +25,7 @@ def profile_borough_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = data.raw.inspection_raw
     raw_counts = profiling.profile_mentions(raw, [F.col(c) for c in raw.columns], "raw")
     clean = data.inspections
-    clean_fields = [F.date_format("insp_date", "yyyy-MM-dd"), F.col("status"), F.col("zipcode"),
+    clean_fields = [F.col("insp_date").cast("string"), F.col("status"), F.col("zipcode"),
                     F.col("borough"), F.col("year").cast("string")]
     clean_counts = profiling.profile_mentions(clean, clean_fields, "clean")
     return raw_counts.unionByName(clean_counts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderlake.functions.datetime import parse_iso_minute
+from cinderlake.functions.datetime import month_name, parse_iso_minute
 from cinderlake.functions.bands import precipitation_band, temperature_band, windspeed_band
 from cinderlake.operators import cleaning
 from cinderlake.operators.aggregate import count_by
@@ -97,7 +97,7 @@ def temperature_range_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_range_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest temperature per English month name, pooling all years."""
     weather = FireData(spark, data_dir).weather
-    return weather.groupBy(F.date_format("capture_time", "MMMM").alias("month")).agg(
+    return weather.groupBy(month_name(F.col("capture_time")).alias("month")).agg(
         F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"))
 
 

@@ -9,22 +9,23 @@ from cinderlake.sources.tables import read_table
 from cinderlake.streaming import jobs
 
 
-def _split_into_files(df, folder, parts=3):
-    """Write ``df`` as ``parts`` Parquet files so a stream sees several batches."""
-    df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts))).repartition(parts, "_part") \
-        .drop("_part").write.parquet(folder)
-    return folder
+def _arrivals(df, parts=3):
+    """Split ``df`` into ``parts`` disjoint pieces, arriving one after another."""
+    tagged = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+    return [tagged.filter(F.col("_part") == i).drop("_part") for i in range(parts)]
 
 
 def test_clean_incidents_stream_survives_a_restart(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "fire_dispatch")
-    source = _split_into_files(raw, f"{scratch}/source")
-    table, checkpoint = f"{scratch}/fire_incident", f"{scratch}/checkpoint"
-    first = jobs.start_clean_incidents(spark, source, table, checkpoint, max_files_per_trigger=1, once=True)
-    first.awaitTermination()
+    first, *rest = _arrivals(raw)
+    source, table, checkpoint = f"{scratch}/source", f"{scratch}/fire_incident", f"{scratch}/checkpoint"
+    first.write.parquet(source)
+    jobs.start_clean_incidents(spark, source, table, checkpoint).awaitTermination()
     partial = spark.read.parquet(table).count()
-    jobs.start_clean_incidents(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
-    jobs.start_clean_incidents(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    for piece in rest:
+        piece.write.mode("append").parquet(source)
+    jobs.start_clean_incidents(spark, source, table, checkpoint).awaitTermination()
+    jobs.start_clean_incidents(spark, source, table, checkpoint).awaitTermination()
     batch = Counter(map(tuple, clean_incidents(raw).collect()))
     streamed = Counter(map(tuple, spark.read.parquet(table).collect()))
     assert 0 < partial < sum(batch.values())
@@ -33,15 +34,19 @@ def test_clean_incidents_stream_survives_a_restart(spark, small_dir, scratch):
 
 def test_running_counts_survive_a_restart(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "fire_dispatch")
-    source = _split_into_files(raw, f"{scratch}/source")
-    out, checkpoint = f"{scratch}/updates", f"{scratch}/checkpoint"
-
-    def start(once):
-        counts = jobs.fires_by_borough_hour_counts(jobs.read_stream(spark, source, max_files_per_trigger=1))
-        return jobs.start_running_counts(counts, out, checkpoint, once=once)
-
-    start(True).awaitTermination()
-    start(False).awaitTermination()
+    first, *rest = _arrivals(raw)
+    source, out, checkpoint = f"{scratch}/source", f"{scratch}/updates", f"{scratch}/checkpoint"
+    first.write.parquet(source)
+
+    def run():
+        counts = jobs.fires_by_borough_hour_counts(jobs.read_stream(spark, source))
+        jobs.start_running_counts(counts, out, checkpoint).awaitTermination()
+
+    run()
+    for piece in rest:
+        piece.write.mode("append").parquet(source)
+    run()
+    run()
     got = {(r.borough, r.hour): r.fire_count
            for r in jobs.read_running_counts(spark, out, ["borough", "hour"], "fire_count").collect()}
     fires = clean_incidents(raw).filter(F.col("incident_rounded_datetime").isNotNull())
