@@ -192,6 +192,21 @@ def approx_distinct_alarm_boxes(spark: SparkSession, data_dir: str, rsd: float =
         F.approx_count_distinct("alarm_box_number", rsd).alias("distinct_boxes"))
 
 
+def response_time_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and hour of day: fires, mean and exact median response time.
+
+    Shows when in the day response is slowest; the median is robust to the calls
+    that stay open for hours.
+    """
+    fires = (_fires(spark, data_dir).filter(F.col("incident_datetime").isNotNull())
+             .withColumn("hour_of_day", F.hour("incident_datetime")))
+    means = fires.groupBy("borough", "hour_of_day").agg(F.avg("response_time_seconds").alias("avg_response_seconds"))
+    medians = exact_median(fires, ["borough", "hour_of_day"], "response_time_seconds",
+                           count_name="fires", median_name="median_response_seconds")
+    return medians.join(means, ["borough", "hour_of_day"]).select(
+        "borough", "hour_of_day", "fires", "avg_response_seconds", "median_response_seconds")
+
+
 # DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
 CLEAN_FIRE_INCIDENTS_SQL = "SELECT * FROM fire_incident"
 INCIDENTS_BY_BOROUGH_SQL = "SELECT borough, count(*) AS incidents_per_borough FROM fire_incident GROUP BY borough"
@@ -252,3 +267,8 @@ SELECT alarm_src, CAST(year(incident_datetime) AS INTEGER) AS year, count(*) AS
 FROM fire_incident GROUP BY ALL"""
 FIRES_BY_ALARM_LOCATION_SQL = """
 SELECT borough, alarm_location, count(*) AS fire_count FROM fire_incident GROUP BY ALL"""
+RESPONSE_TIME_BY_HOUR_OF_DAY_SQL = """
+SELECT borough, CAST(hour(incident_datetime) AS INTEGER) AS hour_of_day, count(*) AS fires,
+       avg(response_time_seconds) AS avg_response_seconds,
+       CAST(median(response_time_seconds) AS DOUBLE) AS median_response_seconds
+FROM fire_incident WHERE incident_datetime IS NOT NULL GROUP BY ALL"""

@@ -61,6 +61,16 @@ def borough_year_overview(spark: SparkSession, data_dir: str, first: int = FIRST
         F.when(pop != 0, n_fires * 100000.0 / pop).alias("fires_per_100k"))
 
 
+def fires_per_hydrant_by_zip(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR,
+                             last: int = LAST_YEAR) -> DataFrame:
+    """Per ZIP area: fires in the period, placed hydrants and fires per hydrant
+    (NULL without hydrants), to rank hydrant coverage against fire load."""
+    profile = zip_fire_safety_profile(spark, data_dir, first, last)
+    return profile.select(
+        "zipcode", "borough", "fires", "hydrants",
+        F.when(F.col("hydrants") > 0, F.col("fires") / F.col("hydrants")).alias("fires_per_hydrant"))
+
+
 # DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
 ZIP_FIRE_SAFETY_PROFILE_SQL = """
 SELECT z.zipcode,
@@ -95,3 +105,17 @@ LEFT JOIN (SELECT borough, year, count(*) AS n FROM inspection GROUP BY ALL) i
   ON g.borough = i.borough AND g.year = i.year
 LEFT JOIN (SELECT borough, year, sum(tot_pop) AS pop FROM census GROUP BY ALL) c
   ON g.borough = c.borough AND g.year = c.year"""
+FIRES_PER_HYDRANT_BY_ZIP_SQL = """
+SELECT z.zipcode,
+       CASE WHEN TRY_CAST(z.zipcode AS HUGEINT) IS NULL THEN NULL
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 10001 AND 10282 THEN 'MANHATTAN'
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 10301 AND 10314 THEN 'RICHMOND / STATEN ISLAND'
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 10451 AND 10475 THEN 'BRONX'
+            WHEN TRY_CAST(z.zipcode AS HUGEINT) BETWEEN 11201 AND 11256 THEN 'BROOKLYN'
+            ELSE 'QUEENS' END AS borough,
+       coalesce(f.n, 0) AS fires, coalesce(h.n, 0) AS hydrants,
+       CASE WHEN coalesce(h.n, 0) > 0 THEN coalesce(f.n, 0) / h.n END AS fires_per_hydrant
+FROM (SELECT DISTINCT zipcode FROM zip_areas) z
+LEFT JOIN (SELECT zipcode, count(*) AS n FROM fire_incident
+           WHERE year(incident_datetime) BETWEEN 2011 AND 2020 GROUP BY zipcode) f ON z.zipcode = f.zipcode
+LEFT JOIN (SELECT zipcode, count(*) AS n FROM hydrants GROUP BY zipcode) h ON z.zipcode = h.zipcode"""

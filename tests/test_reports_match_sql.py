@@ -54,6 +54,8 @@ PAIRS = [
     (census.income_fire_correlation_by_year, census.INCOME_FIRE_CORRELATION_BY_YEAR_SQL),
     (overview.zip_fire_safety_profile, overview.ZIP_FIRE_SAFETY_PROFILE_SQL),
     (overview.borough_year_overview, overview.BOROUGH_YEAR_OVERVIEW_SQL),
+    (overview.fires_per_hydrant_by_zip, overview.FIRES_PER_HYDRANT_BY_ZIP_SQL),
+    (fires.response_time_by_hour_of_day, fires.RESPONSE_TIME_BY_HOUR_OF_DAY_SQL),
     (inspections.clean_inspections, inspections.CLEAN_INSPECTIONS_SQL),
     (profiles.profile_borough_mentions, profiles.PROFILE_BOROUGH_MENTIONS_SQL),
     (inspections.profile_inspections_by_zip, inspections.PROFILE_INSPECTIONS_BY_ZIP_SQL),
