@@ -51,7 +51,7 @@ def fields_to_columns(df: DataFrame, names, int_columns=frozenset()) -> DataFram
     for i, name in enumerate(names):
         value = F.get(F.col("fields"), i)
         if name in int_columns:
-            value = value.try_cast("int")
+            value = value.try_cast("long" if name.endswith("_id") else "int")
         cols.append(value.alias(name))
     return df.select(*cols)
 
@@ -62,3 +62,18 @@ def register_external(spark: SparkSession, name: str, path: str, schema: str, se
           .schema(schema).csv(path))
     df.createOrReplaceTempView(name)
     return df
+
+
+def read_dispatch_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read raw dispatch text into the dispatch table layout.
+
+    Only lines with exactly 29 fields are kept: a separator inside a value or an
+    empty last field changes the count, and such lines cannot be read reliably.
+    Empty fields become NULL in the integer columns and stay empty text otherwise.
+    """
+    from cinderlake.sources.tables import FIRE_DISPATCH_COLUMNS, FIRE_DISPATCH_INT_COLUMNS
+
+    named = fields_to_columns(read_delimited(spark, path, sep), FIRE_DISPATCH_COLUMNS,
+                              FIRE_DISPATCH_INT_COLUMNS | {"starfire_incident_id"})
+    typed = named.filter(F.col("field_count") == len(FIRE_DISPATCH_COLUMNS)).drop("field_count")
+    return typed.withColumn("starfire_incident_id", F.col("starfire_incident_id").cast("long"))

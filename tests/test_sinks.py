@@ -49,3 +49,21 @@ def test_read_yearly_tags_years(spark, scratch):
             f.write("GEO_ID\tNAME\n1\tZCTA5 10001\t5\n")
     df = read_yearly(spark, scratch, "MeanIncome", years=[2011, 2012])
     assert sorted({r.year for r in df.collect()}) == [2011, 2012]
+
+
+def test_dispatch_text_round_trip_cleans_the_same(spark, small_dir, scratch):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from cinderlake.operators.cleaning import clean_incidents
+    from cinderlake.sources.tables import read_table
+    from cinderlake.sources.text import read_dispatch_text
+
+    raw = read_table(spark, small_dir, "fire_dispatch")
+    as_text = raw.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns])
+                         .alias("value"))
+    as_text.write.text(f"{scratch}/dispatch_text")
+    from_text = read_dispatch_text(spark, f"{scratch}/dispatch_text")
+    assert Counter(map(tuple, clean_incidents(from_text).collect())) == \
+        Counter(map(tuple, clean_incidents(raw).collect()))
