@@ -25,3 +25,26 @@ def test_rerun_leaves_the_same_tables(spark, small_dir, scratch):
     assert len(csv_parts) == 1
     with open(os.path.join(first["fire_incident_csv"], csv_parts[0])) as f:
         assert sum(1 for _ in f) == data.fires.count()
+
+
+def test_reports_read_stored_tables(spark, small_dir, scratch):
+    from cinderlake.plans import fires, inspections
+    from cinderlake.plans.catalog import TABLES_DIR_CONF
+
+    fresh_fires = sorted(map(tuple, fires.incidents_by_borough_year(spark, small_dir).collect()), key=str)
+    fresh_insp = sorted(map(tuple, inspections.inspections_by_zip(spark, small_dir).collect()), key=str)
+    build_tables(spark, small_dir, scratch)
+    spark.conf.set(TABLES_DIR_CONF, scratch)
+    try:
+        stored = fires.incidents_by_borough_year(spark, small_dir)
+        assert "fire_incident" in _plan(stored)
+        assert sorted(map(tuple, stored.collect()), key=str) == fresh_fires
+        assert sorted(map(tuple, inspections.inspections_by_zip(spark, small_dir).collect()), key=str) == fresh_insp
+    finally:
+        spark.conf.unset(TABLES_DIR_CONF)
+
+
+def _plan(df):
+    from compare import plan_text
+
+    return plan_text(df)
