@@ -86,7 +86,7 @@ def clean_age_sex(census_files: DataFrame) -> DataFrame:
     Totals are whole numbers or NULL. Up to 2016 band cells are percentages of the
     matching total and become head counts, floor(share x total / 100), computed
     exactly in decimal; from 2017 they are head counts already. Band markers '**'
-    and '-' read as 0.
+    and '-' count as 0 people, whatever the total.
     """
     lines = yearly_lines(census_files, "AgeGender").filter(F.size("fields") >= AGE_SEX_MIN_FIELDS)
     totals = [integer_cell(_field(i)) for i in (2, 4, 6)]
@@ -97,10 +97,10 @@ def clean_age_sex(census_files: DataFrame) -> DataFrame:
 
     def cell(b: Column, offset: int, base: str) -> Column:
         text = F.get(F.col("fields"), b * 6 + offset)
-        share = census_number(text, AGE_SEX_MARKERS, to="decimal(20,6)")
-        count = F.when(text.isin(*AGE_SEX_MARKERS), F.lit(0).cast("bigint")).otherwise(
-            integer_cell(text, "bigint"))
-        return F.when(old, share_to_count(share, F.col(base))).otherwise(count)
+        share = text.try_cast("decimal(20,6)")
+        return (F.when(text.isin(*AGE_SEX_MARKERS), F.lit(0).cast("bigint"))
+                .when(old, share_to_count(share, F.col(base)))
+                .otherwise(integer_cell(text, "bigint")))
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(AGE_BANDS - 1)), lambda b: F.struct(
         b.alias("band"), cell(b, 8, "tot_pop").alias("total"), cell(b, 10, "male_pop").alias("male"),

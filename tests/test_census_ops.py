@@ -50,3 +50,24 @@ def test_income_extremes_ties_go_to_smallest_zip(spark):
                                   (2011, "10001", None, 0.0, 0.0, 0.0)], MEAN)
     (row,) = income_extremes_by_year(mean).collect()
     assert tuple(row) == (2011, 0.0, "10002", 90.0, "10004")
+
+
+def test_age_bands_markers_are_zero_and_shares_become_counts(spark):
+    from cinderlake.operators.census import clean_age_sex
+
+    def line(year, zipcode, tot, male, female, band0):
+        fields = ["id", f"ZCTA5 {zipcode}", tot, "x", male, "x", female, "x"] + ["1"] * 212
+        fields[8], fields[10], fields[12] = band0
+        return (f"AgeGender{year}.txt", 2, fields)
+
+    lines = spark.createDataFrame([
+        line(2012, "10001", "200", "100", "-", ("10.5", "**", "-")),   # female total is a marker: NULL
+        line(2018, "10002", "200", "100", "100", ("21", "-", "x")),
+    ], "file_name string, line_no long, fields array<string>")
+    rows = {r.zipcode: r for r in clean_age_sex(lines).collect()}
+    old, new = rows["10001"], rows["10002"]
+    assert (old.tot_pop, old.male_pop, old.female_pop) == (200, 100, None)
+    assert tuple(old.age_bands[0]) == (0, 21, 0, 0)
+    assert tuple(old.age_bands[1]) == (1, 2, 1, None)  # 1% of 200, 1% of 100, 1% of NULL
+    assert tuple(new.age_bands[0]) == (0, 21, 0, None)
+    assert len(new.age_bands) == 18
