@@ -67,3 +67,44 @@ def test_dispatch_text_round_trip_cleans_the_same(spark, small_dir, scratch):
     from_text = read_dispatch_text(spark, f"{scratch}/dispatch_text")
     assert Counter(map(tuple, clean_incidents(from_text).collect())) == \
         Counter(map(tuple, clean_incidents(raw).collect()))
+
+
+def test_register_external_reads_typed_text(spark, scratch):
+    from cinderlake.sources.text import register_external
+
+    # Made-up weather lines: tab-separated, the second value missing on one line.
+    with open(f"{scratch}/weather.txt", "w") as f:
+        f.write("2011-01-01T00:00\t1.5\n2011-01-01T01:00\t\n")
+    register_external(spark, "weather_text", f"{scratch}/weather.txt", "capture_time string, temperature double",
+                      "\t")
+    rows = spark.sql("SELECT capture_time, temperature FROM weather_text ORDER BY capture_time").collect()
+    assert [tuple(r) for r in rows] == [("2011-01-01T00:00", 1.5), ("2011-01-01T01:00", None)]
+
+
+def test_append_managed_replaces_a_repeated_load(spark):
+    from cinderlake.sources.sinks import append_managed
+
+    table = "inspection_load_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    df = spark.createDataFrame([("10001", "APPROVAL"), ("10002", "NOT APPROVAL")], "zipcode string, status string")
+    append_managed(df, table, "2024-01")
+    append_managed(df, table, "2024-01")
+    append_managed(df.limit(1), table, "2024-02")
+    assert spark.table(table).count() == 3
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_finalize_geocoded_hydrants(spark):
+    from cinderlake.operators.cleaning import finalize_geocoded_hydrants
+
+    # Made-up geocoded lines, including ones with no or two points and a short tail.
+    lines = spark.createDataFrame([(v,) for v in [
+        "Manhattan\tPOINT (-73.99 40.75) 10001",
+        "Staten Island\tPOINT (-74.1 40.6) 10301",
+        "Atlantis\tPOINT (-73.9 40.7) 11201",
+        "Bronx\tPOINT (-73.9 40.8)",
+        "Bronx POINT (1 2) POINT (3 4) 10451",
+        "no point here",
+    ]], "value string")
+    got = [tuple(r) for r in finalize_geocoded_hydrants(lines).collect()]
+    assert got == [("MANHATTAN", "10001"), ("RICHMOND / STATEN ISLAND", "10301"), (None, "11201")]
