@@ -111,3 +111,20 @@ def test_cleaners_do_not_shuffle(spark, small_dir):
     data = FireData(spark, small_dir)
     for df in (data.fires, data.weather, data.inspections, data.clean_hydrants, data.mean_income, data.age_sex):
         assert "Exchange" not in plan_text(df)
+
+
+def test_partitioning_changes_no_result(spark, small_dir):
+    reports = (fires.top_alarm_boxes_by_borough, fires.median_response_time_by_borough_year,
+               hydrants.assign_hydrant_zip, hydrants.coverage_by_borough, weather.incidents_by_windspeed,
+               inspections.inspection_status_by_borough_year, profiles.incident_duplicate_report)
+    baseline = {r.__name__: sorted(map(tuple, r(spark, small_dir).collect()), key=str) for r in reports}
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        for partitions, adaptive in (("3", "false"), ("17", "true")):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            for r in reports:
+                assert sorted(map(tuple, r(spark, small_dir).collect()), key=str) == baseline[r.__name__]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
