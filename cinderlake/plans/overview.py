@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinderlake.functions.datetime import in_years
@@ -71,6 +71,30 @@ def fires_per_hydrant_by_zip(spark: SparkSession, data_dir: str, first: int = FI
         F.when(F.col("hydrants") > 0, F.col("fires") / F.col("hydrants")).alias("fires_per_hydrant"))
 
 
+def inspection_recency_by_zip(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR,
+                              last: int = LAST_YEAR) -> DataFrame:
+    """Per ZIP area: its last inspection, how many days that lies before the latest
+    inspection anywhere in the table, and its fires in the period.
+
+    ZIPs that go longest without an inspection while carrying many fires stand out.
+    ``days_since_inspection`` is NULL for a ZIP never inspected.
+    """
+    data = FireData(spark, data_dir)
+    zips = data.raw.zip_areas.select("zipcode").distinct()
+    inspected = data.inspections.filter(F.col("zipcode").isNotNull())
+    latest = inspected.groupBy("zipcode").agg(F.max("insp_date").alias("last_inspection"),
+                                              F.count(F.lit(1)).alias("inspections"))
+    # The newest date over the per-ZIP summary: one row per inspected ZIP, so the
+    # single window partition stays as small as the list of ZIPs.
+    latest = latest.withColumn("_newest", F.max("last_inspection").over(Window.partitionBy()))
+    joined = (zips.join(latest, "zipcode", "left")
+              .join(fires_per_zip(data.fires, first, last), "zipcode", "left"))
+    return joined.select(
+        "zipcode", "last_inspection", F.coalesce(F.col("inspections"), F.lit(0)).alias("inspections"),
+        F.datediff(F.col("_newest"), F.col("last_inspection")).alias("days_since_inspection"),
+        F.coalesce(F.col("fires"), F.lit(0)).alias("fires"))
+
+
 # DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
 ZIP_FIRE_SAFETY_PROFILE_SQL = """
 SELECT z.zipcode,
@@ -119,3 +143,13 @@ FROM (SELECT DISTINCT zipcode FROM zip_areas) z
 LEFT JOIN (SELECT zipcode, count(*) AS n FROM fire_incident
            WHERE year(incident_datetime) BETWEEN 2011 AND 2020 GROUP BY zipcode) f ON z.zipcode = f.zipcode
 LEFT JOIN (SELECT zipcode, count(*) AS n FROM hydrants GROUP BY zipcode) h ON z.zipcode = h.zipcode"""
+INSPECTION_RECENCY_BY_ZIP_SQL = """
+SELECT z.zipcode, i.last_inspection, coalesce(i.n, 0) AS inspections,
+       CAST(date_diff('day', i.last_inspection, (SELECT max(insp_date) FROM inspection WHERE zipcode IS NOT NULL))
+            AS INTEGER) AS days_since_inspection,
+       coalesce(f.n, 0) AS fires
+FROM (SELECT DISTINCT zipcode FROM zip_areas) z
+LEFT JOIN (SELECT zipcode, max(insp_date) AS last_inspection, count(*) AS n FROM inspection
+           WHERE zipcode IS NOT NULL GROUP BY zipcode) i ON z.zipcode = i.zipcode
+LEFT JOIN (SELECT zipcode, count(*) AS n FROM fire_incident
+           WHERE year(incident_datetime) BETWEEN 2011 AND 2020 GROUP BY zipcode) f ON z.zipcode = f.zipcode"""

@@ -55,6 +55,7 @@ PAIRS = [
     (overview.zip_fire_safety_profile, overview.ZIP_FIRE_SAFETY_PROFILE_SQL),
     (overview.borough_year_overview, overview.BOROUGH_YEAR_OVERVIEW_SQL),
     (overview.fires_per_hydrant_by_zip, overview.FIRES_PER_HYDRANT_BY_ZIP_SQL),
+    (overview.inspection_recency_by_zip, overview.INSPECTION_RECENCY_BY_ZIP_SQL),
     (fires.response_time_by_hour_of_day, fires.RESPONSE_TIME_BY_HOUR_OF_DAY_SQL),
     (inspections.clean_inspections, inspections.CLEAN_INSPECTIONS_SQL),
     (profiles.profile_borough_mentions, profiles.PROFILE_BOROUGH_MENTIONS_SQL),
