@@ -83,12 +83,8 @@ def clean_incidents(dispatch: DataFrame) -> DataFrame:
         F.col("engines_assigned_quantity").cast("int").alias("engines_assigned"),
         F.col("ladders_assigned_quantity").cast("int").alias("ladders_assigned"),
     )
-    return kept.select(
-        "borough", "zipcode", "alarm_location", "incident_class_group", "incident_class",
-        "incident_datetime", "incident_close_time", "response_time_seconds", "travel_time_seconds",
-        "alarm_box_number", "police_precinct", "alarm_src", "engines_assigned", "ladders_assigned",
-        round_to_hour(F.col("incident_datetime")).alias("incident_rounded_datetime"),
-    )
+    rounded = round_to_hour(F.col("incident_datetime")).alias("incident_rounded_datetime")
+    return kept.select(*FIRE_INCIDENT_COLUMNS[:-1], rounded)
 
 
 def weather_time_ok():

@@ -77,3 +77,25 @@ def read_dispatch_text(spark: SparkSession, path: str, sep: str = ",") -> DataFr
                               FIRE_DISPATCH_INT_COLUMNS | {"starfire_incident_id"})
     typed = named.filter(F.col("field_count") == len(FIRE_DISPATCH_COLUMNS)).drop("field_count")
     return typed.withColumn("starfire_incident_id", F.col("starfire_incident_id").cast("long"))
+
+
+def _read_at_least(spark: SparkSession, path: str, names, min_fields: int, sep: str) -> DataFrame:
+    named = fields_to_columns(read_delimited(spark, path, sep), names)
+    return named.filter(F.col("field_count") >= min_fields).drop("field_count")
+
+
+def read_inspection_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read raw inspection text (20 fields per line) into the inspection table layout.
+
+    Lines with fewer fields are dropped; extra fields beyond the 20 are ignored.
+    """
+    from cinderlake.sources.tables import INSPECTION_COLUMNS
+
+    return _read_at_least(spark, path, INSPECTION_COLUMNS, len(INSPECTION_COLUMNS), sep)
+
+
+def read_hydrant_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read raw hydrant text (8 or more fields per line) into the hydrant table layout."""
+    from cinderlake.sources.tables import HYDRANT_COLUMNS
+
+    return _read_at_least(spark, path, HYDRANT_COLUMNS, len(HYDRANT_COLUMNS), sep)

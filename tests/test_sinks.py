@@ -108,3 +108,18 @@ def test_finalize_geocoded_hydrants(spark):
     ]], "value string")
     got = [tuple(r) for r in finalize_geocoded_hydrants(lines).collect()]
     assert got == [("MANHATTAN", "10001"), ("RICHMOND / STATEN ISLAND", "10301"), (None, "11201")]
+
+
+def test_inspection_and_hydrant_text_readers(spark, scratch):
+    from cinderlake.operators.cleaning import clean_hydrants, clean_inspections
+    from cinderlake.sources.text import read_hydrant_text, read_inspection_text
+
+    # Made-up inspection and hydrant lines, each file with one short line.
+    with open(f"{scratch}/insp.txt", "w") as f:
+        f.write("1,a,b,c,d,03/15/2018,APPROVAL,e,f,g,h,i,j,k,10001,MN,l,m,n,o\n1,a,b,c,d,03/15/2018,APPROVAL\n")
+    with open(f"{scratch}/hyd.txt", "w") as f:
+        f.write("POINT (-73.99 40.75),1,a,b,c,d,e,f\nPOINT (-73.99 40.75),1,a\n")
+    insp = [tuple(r) for r in clean_inspections(read_inspection_text(spark, f"{scratch}/insp.txt")).collect()]
+    assert [(str(r[0]), r[1], r[2], r[3], r[4]) for r in insp] == [("2018-03-15", "APPROVAL", "10001", "MANHATTAN", 2018)]
+    hyd = [tuple(r) for r in clean_hydrants(read_hydrant_text(spark, f"{scratch}/hyd.txt")).collect()]
+    assert hyd == [("Manhattan", -73.99, 40.75)]
