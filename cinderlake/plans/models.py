@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderlake.functions.places import BOROUGHS
 from cinderlake.operators.stats import ols
 from cinderlake.plans.catalog import FireData
 from cinderlake.plans.overview import zip_fire_safety_profile
@@ -100,32 +101,37 @@ def response_time_model(spark: SparkSession, data_dir: str, train_share: float =
 
 
 def hydrant_service_clusters(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 7) -> DataFrame:
-    """Group placed hydrants into ``k`` service clusters with k-means.
-
-    Longitude is scaled by the cosine of the mean latitude so distances are roughly
-    isotropic. Each cluster reports its centre, size, main borough and the mean and
-    largest distance of its hydrants from the centre in kilometres.
+    """Group placed hydrants into ``k`` service clusters with k-means, keeping every
+    cluster inside one borough, since a service area does not cross the water
+    between boroughs.
+
+    Points get a third coordinate that sets boroughs 10,000 km apart, so one
+    k-means fit over the whole city never profits from a cluster that spans two
+    boroughs. Longitude is scaled by the cosine of the city's latitude so distances
+    are roughly isotropic. Each cluster reports its borough, centre, size and the
+    mean and largest distance of its hydrants from the centre in kilometres.
     """
     hydrants = FireData(spark, data_dir).hydrants
     km_per_degree = 111.32
     lat0 = F.radians(F.lit(40.7))
+    borough_index = F.coalesce(F.array_position(F.array(*[F.lit(b) for b in BOROUGHS]), F.col("borough")),
+                               F.lit(0))
     points = hydrants.select("borough", "lon", "lat",
                              (F.col("lon") * F.cos(lat0) * km_per_degree).alias("x_km"),
-                             (F.col("lat") * km_per_degree).alias("y_km"))
-    vectors = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(points)
+                             (F.col("lat") * km_per_degree).alias("y_km"),
+                             (borough_index * F.lit(10_000.0)).alias("z_km"))
+    vectors = VectorAssembler(inputCols=["x_km", "y_km", "z_km"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(vectors)
-    assigned = model.transform(vectors)
-    centre = F.col("centre")
-    dist = F.sqrt((F.col("x_km") - F.get(centre, 0)) ** 2 + (F.col("y_km") - F.get(centre, 1)) ** 2)
     # The centre table has at most k rows, a bound set by the caller, so it is broadcast.
     centres = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
         "cluster_id int, centre array<double>")
-    with_centre = assigned.join(F.broadcast(centres), "cluster_id").withColumn("dist_km", dist)
+    centre = F.col("centre")
+    dist = F.sqrt((F.col("x_km") - F.get(centre, 0)) ** 2 + (F.col("y_km") - F.get(centre, 1)) ** 2)
+    with_centre = model.transform(vectors).join(F.broadcast(centres), "cluster_id").withColumn("dist_km", dist)
     per_cluster = with_centre.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("hydrant_count"),
+        F.min("borough").alias("borough"), F.count(F.lit(1)).alias("hydrant_count"),
         F.avg("lon").alias("center_lon"), F.avg("lat").alias("center_lat"),
-        F.mode("borough", deterministic=True).alias("main_borough"),
         F.avg("dist_km").alias("mean_distance_km"), F.max("dist_km").alias("max_distance_km"))
-    return per_cluster.select("cluster_id", "center_lon", "center_lat", "hydrant_count", "main_borough",
+    return per_cluster.select("cluster_id", "borough", "center_lon", "center_lat", "hydrant_count",
                               "mean_distance_km", "max_distance_km")

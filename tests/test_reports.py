@@ -93,10 +93,14 @@ def test_response_model_beats_the_mean_on_held_out_rows(spark, small_dir):
     assert model_mae < mean_mae
 
 
-def test_clusters_cover_every_placed_hydrant(spark, small_dir):
+def test_clusters_cover_every_placed_hydrant_within_one_borough(spark, small_dir):
     clusters = models.hydrant_service_clusters(spark, small_dir, k=8).collect()
-    assert sum(c.hydrant_count for c in clusters) == FireData(spark, small_dir).hydrants.count()
+    hydrants = FireData(spark, small_dir).hydrants
+    assert sum(c.hydrant_count for c in clusters) == hydrants.count()
     assert all(c.max_distance_km >= c.mean_distance_km >= 0 for c in clusters)
+    per_borough = {r.borough: r[1] for r in hydrants.groupBy("borough").count().collect()}
+    for borough, n in per_borough.items():
+        assert sum(c.hydrant_count for c in clusters if c.borough == borough) == n  # no cluster spans two
 
 
 def test_plans_stay_in_the_jvm(spark, small_dir):
