@@ -18,8 +18,14 @@ def test_sorted_reports(spark, small_dir):
     assert counts == sorted(counts, reverse=True)
     boroughs = [r.borough for r in fires.incidents_by_precinct(spark, small_dir).collect() if r.borough is not None]
     assert boroughs == sorted(boroughs, reverse=True)
-    labels = [r.temperature_range for r in weather.incidents_by_temperature(spark, small_dir).collect()]
-    assert labels == sorted(labels)
+    for report in (weather.incidents_by_temperature, weather.incidents_by_precipitation,
+                   weather.incidents_by_windspeed):
+        labels = [r[0] for r in report(spark, small_dir).collect()]
+        assert labels == sorted(labels)
+    for report in (fires.avg_travel_time, fires.avg_response_time):
+        rows = report(spark, small_dir).collect()
+        keys = [(r.borough is None, r.borough or "", r.year is None, r.year or 0) for r in rows]
+        assert keys == sorted(keys)
 
 
 def test_counts_add_up(spark, small_dir):
