@@ -1,8 +1,9 @@
 """Date and time expressions.
 
-All timestamps are wall-clock ``timestamp_ntz`` values built from their text parts
-with ``try_make_timestamp_ntz``, so results never depend on the session time zone
-(a zoned parser would move times that fall into a daylight-saving gap).
+All timestamps are wall-clock ``timestamp_ntz`` values read by ``to_timestamp_ntz``,
+so results never depend on the session time zone (a zoned parser would move times
+that fall into a daylight-saving gap). Validity checks work on the text or on the
+zone-free value, never on a zoned rendering.
 """
 
 from __future__ import annotations
