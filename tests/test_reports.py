@@ -138,3 +138,15 @@ def test_partitioning_changes_no_result(spark, small_dir):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_borough_mention_follows_search_order(spark):
+    from cinderlake.operators.profiling import profile_mentions
+
+    # Made-up inspection fields: addresses that name other boroughs than their own.
+    rows = spark.createDataFrame([
+        ("12 MANHATTAN AVE", "BROOKLYN"), ("BRONX RIVER RD", "MANHATTAN"), ("brooklyn", None),
+        (None, "RICHMOND / STATEN ISLAND"), ("QUEENS BLVD", "x"),
+    ], "a string, b string")
+    got = {r.borough: r.row_count for r in profile_mentions(rows, [F.col("a"), F.col("b")], "raw").collect()}
+    assert got == {"MANHATTAN": 1, "BRONX": 1, "RICHMOND / STATEN ISLAND": 1, "QUEENS": 1}
