@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -35,15 +33,14 @@ def build_session(master: str = "local[*]", app_name: str = "cinderlake",
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream progress and job output.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when the
-    session names none (a laptop or a test) is a fresh private folder created and
-    recorded in the session, so every later call in the session reuses it.
+    It is the folder that ``spark.checkpoint.dir`` names, or the context's checkpoint folder.
+    Driver and executors must all reach it, so none is made up here: without one this raises
+    ValueError.
     """
-    sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinderlake-"))
-        path = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(path)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
