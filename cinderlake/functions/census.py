@@ -11,6 +11,8 @@ MEDIAN_INCOME_MARKERS = ("**", "-", "(X)")
 AGE_SEX_MARKERS = ("**", "-")
 # Top code of median income, quotes included, and the value it stands for.
 MEDIAN_TOP_CODE = ('"250,000+"', 250000.0)
+# Plain decimal numbers; words such as NaN and type suffixes are none.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def zip_from_label(label: Column) -> Column:
@@ -26,16 +28,16 @@ def census_number(text: Column, markers=(), top_code=None, to: str = "double") -
         code, value = top_code
         cond = text == F.lit(code)
         expr = F.when(cond, F.lit(value).cast(to)) if expr is None else expr.when(cond, F.lit(value).cast(to))
-    parsed = text.try_cast(to)
+    parsed = F.when(F.trim(text).rlike(NUMBER), text.try_cast(to))
     return parsed if expr is None else expr.otherwise(parsed)
 
 
 def integer_cell(text: Column, to: str = "int") -> Column:
     """A cell holding a whole number (optional sign, digits); anything else is NULL."""
-    return F.when(F.coalesce(F.trim(text).rlike(r"^[+-]?[0-9]+$"), F.lit(False)), text.try_cast(to))
+    return F.when(F.coalesce(F.trim(text).rlike(r"^[+-]?[0-9]+\z"), F.lit(False)), text.try_cast(to))
 
 
 def share_to_count(share: Column, base: Column, scale: int = 100) -> Column:
     """Head count from a percentage share of a base, floor(share * base / scale), exact in decimal."""
-    exact = share.cast("decimal(20,6)") * base.cast("decimal(20,0)") / F.lit(scale).cast("decimal(10,0)")
-    return F.floor(exact).cast("long")
+    product = F.floor(share.cast("decimal(20,6)") * base.cast("decimal(20,0)")).cast("long")
+    return F.call_function("div", product, F.lit(scale).cast("long"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_TIMESTAMP_FORMAT = "M/d/yyyy h:mm:ss a"
+US_TIMESTAMP_FORMAT = "M/d/yyyy h:m:s a"
 ISO_MINUTE_FORMAT = "yyyy-MM-dd'T'HH:mm"
 US_DATE_FORMAT = "MM/dd/yyyy"
-_US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_ISO_MINUTE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+_US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_ISO_MINUTE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 # English month names, January to December.
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August", "September",
                "October", "November", "December")
@@ -34,7 +34,7 @@ def parse_ntz(col: Column, fmt: str) -> Column:
 
 
 def parse_us_timestamp(col: Column) -> Column:
-    """Parse 'M/d/yyyy h:mm:ss AM' text, padded or not, into ``timestamp_ntz``.
+    """Parse 'M/d/yyyy h:m:s AM' text, padded or not, into ``timestamp_ntz``.
 
     Hours run 1-12 with an AM/PM marker. Anything else, including impossible dates
     such as 30 February, gives NULL.

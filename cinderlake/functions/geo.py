@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cinderlake.functions.text import control_trim
 
-_POINT = r"^POINT \(([^ ()]+) ([^ ()]+)\)$"
-_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_POINT = r"^POINT \(([^ ()]+) ([^ ()]+)\)\z"
+_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Coordinates are compared as integers in units of 1e-7 degree. Source points and
 # vertices carry at most six decimals, so scaling is exact and every cross product
@@ -30,8 +30,8 @@ def parse_point(geom: Column) -> tuple[Column, Column]:
 
 
 def to_fixed(degrees: Column) -> Column:
-    """Degrees as an integer count of 1e-7 degree."""
-    return F.round(degrees * F.lit(COORD_SCALE)).cast("long")
+    """Degrees as an integer count of 1e-7 degree; NULL beyond what a long can hold."""
+    return F.round(degrees * F.lit(COORD_SCALE)).try_cast("long")
 
 
 def fixed_ring(ring: Column) -> Column:

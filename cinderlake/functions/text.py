@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Leading and trailing characters from U+0000 to U+0020 (spaces, tabs, controls),
 # the set a Java-style trim removes. Spark's own trim strips only spaces.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Road words and their abbreviations, applied to whole upper-case address tokens.
 ROAD_WORDS = {
@@ -43,12 +43,12 @@ def is_missing(col: Column, null_words: bool = False) -> Column:
 
 def all_digits(col: Column) -> Column:
     """True when a text value is one or more ASCII digits and nothing else."""
-    return F.coalesce(col.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def five_digits(col: Column) -> Column:
     """True when a text value is exactly five ASCII digits."""
-    return F.coalesce(col.rlike(r"^[0-9]{5}$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]{5}\z"), F.lit(False))
 
 
 def any_contains(cols: list[Column], needle: str) -> Column:

@@ -56,28 +56,34 @@ def _by_layout(year: Column, old: Column, new: Column) -> Column:
     return F.when(year <= OLD_LAYOUT_LAST_YEAR, old).otherwise(new)
 
 
-def _income(census_files: DataFrame, prefix: str, names, positions, min_fields, markers,
-            top_code=None) -> DataFrame:
-    lines = yearly_lines(census_files, prefix)
+def _income_values(names, positions, min_fields, markers, top_code=None) -> tuple[Column, list[Column]]:
+    """Whether a line is wide enough for its year's layout, and its income values."""
     year = F.col("year")
     wide_enough = F.size("fields") >= _by_layout(year, F.lit(min_fields[0]), F.lit(min_fields[1]))
-    values = [
+    return wide_enough, [
         census_number(_by_layout(year, _field(old), _field(new)), markers, top_code).alias(name)
         for name, old, new in zip(names, *positions)
     ]
-    return lines.filter(wide_enough).select("year", "zipcode", *values)
+
+
+def _mean_values() -> tuple[Column, list[Column]]:
+    return _income_values(MEAN_COLUMNS, MEAN_POSITIONS, MEAN_MIN_FIELDS, MEAN_INCOME_MARKERS)
+
+
+def _median_values() -> tuple[Column, list[Column]]:
+    return _income_values(MEDIAN_COLUMNS, MEDIAN_POSITIONS, MEDIAN_MIN_FIELDS, MEDIAN_INCOME_MARKERS, MEDIAN_TOP_CODE)
 
 
 def clean_mean_income(census_files: DataFrame) -> DataFrame:
     """Yearly mean household income per ZIP: overall, White, Black and Asian."""
-    return _income(census_files, "MeanIncome", MEAN_COLUMNS, MEAN_POSITIONS, MEAN_MIN_FIELDS,
-                   MEAN_INCOME_MARKERS)
+    wide_enough, values = _mean_values()
+    return yearly_lines(census_files, "MeanIncome").filter(wide_enough).select("year", "zipcode", *values)
 
 
 def clean_median_income(census_files: DataFrame) -> DataFrame:
     """Yearly median household income per ZIP: overall, White, Black and Asian."""
-    return _income(census_files, "MedianIncome", MEDIAN_COLUMNS, MEDIAN_POSITIONS, MEDIAN_MIN_FIELDS,
-                   MEDIAN_INCOME_MARKERS, MEDIAN_TOP_CODE)
+    wide_enough, values = _median_values()
+    return yearly_lines(census_files, "MedianIncome").filter(wide_enough).select("year", "zipcode", *values)
 
 
 def clean_age_sex(census_files: DataFrame) -> DataFrame:
@@ -108,47 +114,41 @@ def clean_age_sex(census_files: DataFrame) -> DataFrame:
     return with_totals.select("year", "zipcode", "tot_pop", "male_pop", "female_pop", bands.alias("age_bands"))
 
 
-def greatest_per_key(df: DataFrame, keys, values) -> DataFrame:
-    """One row per key: the row whose value columns, compared in order with NULL
-    lowest, are greatest. Ties between equal rows make the choice immaterial."""
-    best = F.max(F.struct(*[F.col(v) for v in values])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best")[v].alias(v) for v in values])
-
-
-def combine_census(mean: DataFrame, median: DataFrame, age_sex: DataFrame) -> DataFrame:
-    """Yearly census table per ZIP from the three extracts.
+def combine_census(census_files: DataFrame) -> DataFrame:
+    """Yearly census table per ZIP: mean income, median income and population side by side.
 
-    Each side is reduced to one row per (year, zipcode), then the three are full
-    outer joined so the keys are the union of the inputs' keys. Missing sides and
-    NULL values become 0, and the borough comes from the ZIP number.
+    One scan reads all three kinds of file. If a ZIP repeats within a year's file, the line whose
+    values, compared in order with NULL lowest, are greatest counts. A ZIP missing from some files
+    is kept; missing and NULL values become 0, and the borough comes from the ZIP number.
     """
-    keys = ["year", "zipcode"]
-    m = greatest_per_key(mean, keys, MEAN_COLUMNS)
-    d = greatest_per_key(median, keys, MEDIAN_COLUMNS)
-    a = greatest_per_key(age_sex, keys, ("tot_pop", "male_pop", "female_pop"))
-    joined = m.join(d, keys, "full").join(a, keys, "full")
-    doubles = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MEAN_COLUMNS + MEDIAN_COLUMNS]
-    ints = [F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ("tot_pop", "male_pop", "female_pop")]
-    return joined.select("year", "zipcode", zip_to_borough(F.col("zipcode")).alias("borough"), *doubles, *ints)
-
-
-def _decennial_side(census_files: DataFrame, file_name: str, value: str) -> DataFrame:
-    lines = (census_files.filter(F.col("file_name") == file_name)
-             .filter(~F.coalesce(_field(0).isin(*HEADER_TOKENS), F.lit(False)))
-             .filter(F.size("fields") >= DECENNIAL_MIN_FIELDS)
-             .select(zip_from_label(_field(1)).alias("zipcode"), integer_cell(_field(2)).alias(value))
-             .filter(F.col("zipcode").isNotNull()))
-    return lines.groupBy("zipcode").agg(F.max(value).alias(value))
+    lines = yearly_lines(census_files, "(?:MeanIncome|MedianIncome|AgeGender)")
+    people = ("tot_pop", "male_pop", "female_pop")
+    age_sex = (F.size("fields") >= AGE_SEX_MIN_FIELDS,
+               [integer_cell(_field(i)).alias(name) for i, name in zip((2, 4, 6), people)])
+    kinds = {"MeanIncome": _mean_values(), "MedianIncome": _median_values(), "AgeGender": age_sex}
+    rows = lines.select("year", "zipcode", *[
+        F.when(F.col("file_name").startswith(kind) & wide_enough, F.struct(*values)).alias(kind)
+        for kind, (wide_enough, values) in kinds.items()])
+    found = F.greatest(*[F.col(kind).isNotNull() for kind in kinds])
+    best = rows.filter(found).groupBy("year", "zipcode").agg(*[F.max(kind).alias(kind) for kind in kinds])
+    doubles = [F.coalesce(F.col(kind)[name], F.lit(0.0)).alias(name)
+               for kind, names in (("MeanIncome", MEAN_COLUMNS), ("MedianIncome", MEDIAN_COLUMNS)) for name in names]
+    ints = [F.coalesce(F.col("AgeGender")[name], F.lit(0)).cast("int").alias(name) for name in people]
+    return best.select("year", "zipcode", zip_to_borough(F.col("zipcode")).alias("borough"), *doubles, *ints)
 
 
 def combine_decennial(census_files: DataFrame, population_file: str = "Population2020.txt",
                       housing_file: str = "Housing2020.txt") -> DataFrame:
-    """2020 population and housing units per ZIP with its borough; a missing side is NULL."""
-    pop = _decennial_side(census_files, population_file, "population")
-    housing = _decennial_side(census_files, housing_file, "housing_units")
-    joined = pop.join(housing, "zipcode", "full")
-    return joined.select("zipcode", zip_to_borough(F.col("zipcode")).alias("borough"),
-                         "population", "housing_units")
+    """2020 population and housing units per ZIP with its borough, from one scan; a missing side is NULL."""
+    lines = (census_files.filter(F.col("file_name").isin(population_file, housing_file))
+             .filter(~F.coalesce(_field(0).isin(*HEADER_TOKENS), F.lit(False)))
+             .filter(F.size("fields") >= DECENNIAL_MIN_FIELDS)
+             .select("file_name", zip_from_label(_field(1)).alias("zipcode"), integer_cell(_field(2)).alias("value"))
+             .filter(F.col("zipcode").isNotNull()))
+    sides = [F.max(F.when(F.col("file_name") == file, F.col("value"))).alias(name)
+             for file, name in ((population_file, "population"), (housing_file, "housing_units"))]
+    return lines.groupBy("zipcode").agg(*sides).select(
+        "zipcode", zip_to_borough(F.col("zipcode")).alias("borough"), "population", "housing_units")
 
 
 def income_extremes_by_year(mean: DataFrame) -> DataFrame:

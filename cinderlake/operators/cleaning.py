@@ -8,7 +8,7 @@ Repeated rows are kept; deduplication is a separate, explicit report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -110,13 +110,13 @@ def clean_weather(raw: DataFrame) -> DataFrame:
         F.col("_time").alias("capture_time"), *[F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES])
 
 
-def clean_inspections(raw: DataFrame) -> DataFrame:
-    """Raw inspection accounts to the inspection table.
+def inspection_fields() -> tuple[Column, list[Column]]:
+    """Whether a raw inspection row is kept, and the columns of the cleaned row.
 
-    Drops header rows and short source lines (no remarks). After a control-character
-    trim a row needs a valid 10-character MM/dd/yyyy date, a status starting 'APP' or
-    'NOT', a 5-character postcode and a 2-character borough code. The ZIP is kept
-    only if it is five digits; an unknown borough code becomes NULL and the row stays.
+    Header rows and short source lines (no remarks) are dropped. After a control-character
+    trim a row needs a valid 10-character MM/dd/yyyy date, a status starting 'APP' or 'NOT',
+    a 5-character postcode and a 2-character borough code. The ZIP is kept only if it is five
+    digits; an unknown borough code becomes NULL and the row stays.
     """
     date_text = control_trim(F.col("last_insp_dt"))
     status = control_trim(F.col("last_insp_stat"))
@@ -131,13 +131,19 @@ def clean_inspections(raw: DataFrame) -> DataFrame:
         & (F.length(postcode) == 5)
         & (F.length(code) == 2)
     )
-    return raw.filter(F.coalesce(keep, F.lit(False))).select(
+    return F.coalesce(keep, F.lit(False)), [
         insp_date.alias("insp_date"),
         status.alias("status"),
         F.when(all_digits(postcode), postcode).alias("zipcode"),
         decode(code, INSPECTION_CODES).alias("borough"),
         F.year(insp_date).alias("year"),
-    )
+    ]
+
+
+def clean_inspections(raw: DataFrame) -> DataFrame:
+    """Raw inspection accounts to the inspection table (see ``inspection_fields``)."""
+    keep, columns = inspection_fields()
+    return raw.filter(keep).select(*columns)
 
 
 def clean_hydrants(raw: DataFrame) -> DataFrame:

@@ -43,21 +43,24 @@ def borough_mention(fields) -> F.Column:
     return expr
 
 
-def profile_mentions(df: DataFrame, fields, stage: str) -> DataFrame:
-    """Rows per borough mentioned in any of ``fields``, tagged with ``stage``."""
-    labelled = df.select(F.lit(stage).alias("stage"), borough_mention(fields).alias("borough"))
-    return count_by(labelled.filter(F.col("borough").isNotNull()), ["stage", "borough"], "row_count")
+def profile_mentions(raw: DataFrame, keep: F.Column, cleaned: list[F.Column]) -> DataFrame:
+    """Rows per borough mentioned in any raw field ('raw'), and in any field of the cleaned rows ('clean').
+
+    Both stages are labelled in one scan; ``keep`` says which raw rows cleaning keeps.
+    """
+    found = [("raw", borough_mention([F.col(name) for name in raw.columns])),
+             ("clean", F.when(keep, borough_mention([field.cast("string") for field in cleaned])))]
+    stages = F.array(*[F.struct(F.lit(stage).alias("stage"), borough.alias("borough")) for stage, borough in found])
+    labelled = raw.select(F.inline(stages)).filter(F.col("borough").isNotNull())
+    return count_by(labelled, ["stage", "borough"], "row_count")
 
 
 def duplicate_ids(raw: DataFrame, id_col: str = "starfire_incident_id") -> DataFrame:
     """Ids found in more than one row, with their rows and distinct versions.
 
-    Versions are whole rows compared on every column, NULL equal to NULL. Exact
-    copies collapse during the map-side partial aggregation, and the second
-    grouping only moves one (id, count) pair per version.
+    Versions are whole rows compared on every column, NULL equal to NULL. Only rows of
+    repeated ids are grouped by all columns.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
-    return (versions.groupBy(id_col)
-            .agg(F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
-            .filter(F.col("row_count") > 1))
-
+    repeated = raw.groupBy(id_col).count().filter("count > 1").select(id_col)
+    versions = raw.join(repeated, id_col, "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return versions.groupBy(id_col).agg(F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))

@@ -14,53 +14,27 @@ from cinderlake.operators import census, cleaning, spatial
 from cinderlake.sources.tables import RawTables
 
 
-# Session setting naming a folder of cleaned tables written by ``cinderlake.jobs``.
-TABLES_DIR_CONF = "spark.cinderlake.tablesDir"
-
-
 class FireData:
-    """Cleaned fire-safety tables derived from the raw tables under ``data_dir``.
-
-    When the session sets ``spark.cinderlake.tablesDir`` to a folder written by
-    ``cinderlake.jobs.build_tables``, the fire, weather, inspection, census and
-    decennial tables are read from there instead of being cleaned again, so a day's
-    reports share one cleaning pass and typed filters reach the stored Parquet files.
-    """
+    """Cleaned fire-safety tables derived from the raw tables under ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
-        self.tables_dir = spark.conf.get(TABLES_DIR_CONF, None)
-
-    def _stored(self, name: str, columns):
-        if not self.tables_dir:
-            return None
-        from pyspark.errors import AnalysisException
-
-        try:
-            return self.spark.read.parquet(f"{self.tables_dir.rstrip('/')}/{name}").select(*columns)
-        except AnalysisException:
-            return None
-
-    def _stored_or(self, name: str, build) -> DataFrame:
-        fresh = build()
-        stored = self._stored(name, fresh.columns)
-        return fresh if stored is None else stored
 
     @property
     def fires(self) -> DataFrame:
         """fire_incident: one row per complete fire record."""
-        return self._stored_or("fire_incident", lambda: cleaning.clean_incidents(self.raw.fire_dispatch))
+        return cleaning.clean_incidents(self.raw.fire_dispatch)
 
     @property
     def weather(self) -> DataFrame:
         """weather: well-formed, complete hourly readings."""
-        return self._stored_or("weather", lambda: cleaning.clean_weather(self.raw.weather_hourly))
+        return cleaning.clean_weather(self.raw.weather_hourly)
 
     @property
     def inspections(self) -> DataFrame:
-        """inspection: cleaned fire-prevention inspections (every stored load)."""
-        return self._stored_or("inspection", lambda: cleaning.clean_inspections(self.raw.inspection_raw))
+        """inspection: cleaned fire-prevention inspections."""
+        return cleaning.clean_inspections(self.raw.inspection_raw)
 
     @property
     def clean_hydrants(self) -> DataFrame:
@@ -89,13 +63,12 @@ class FireData:
     @property
     def census(self) -> DataFrame:
         """census: one row per (year, zipcode) with income and population."""
-        return self._stored_or("census", lambda: census.combine_census(
-            self.mean_income, self.median_income, self.age_sex))
+        return census.combine_census(self.raw.census_files)
 
     @property
     def decennial(self) -> DataFrame:
         """decennial: 2020 population and housing units per ZIP."""
-        return self._stored_or("decennial", lambda: census.combine_decennial(self.raw.census_files))
+        return census.combine_decennial(self.raw.census_files)
 
 
 # ---------------------------------------------------------------------------

@@ -136,39 +136,3 @@ HYDRANTS_BY_ZIP_SQL = "SELECT zipcode, count(*) AS hydrant_count FROM hydrants G
 HYDRANTS_BY_BOROUGH_ZIP_SQL = "SELECT borough, zipcode, count(*) AS total_hydrants FROM hydrants GROUP BY ALL"
 HYDRANTS_BY_ZIP_IN_BOROUGH_SQL = """
 SELECT zipcode, count(*) AS total_hydrants FROM hydrants WHERE borough = 'MANHATTAN' GROUP BY zipcode"""
-HYDRANTS_WITH_INSPECTIONS_SQL = """
-SELECT h.zipcode, h.borough, h.total_hydrants, i.inspection_count
-FROM (SELECT zipcode, borough, count(*) AS total_hydrants FROM hydrants GROUP BY ALL) h
-LEFT JOIN (SELECT zipcode, count(*) AS inspection_count FROM inspection GROUP BY zipcode) i
-  ON h.zipcode = i.zipcode"""
-_ZIP_COVERAGE_SQL = """
-SELECT i.zipcode, i.total_inspections, h.total_hydrants
-FROM (SELECT zipcode, count(*) AS total_inspections FROM inspection WHERE borough = 'MANHATTAN' GROUP BY zipcode) i
-JOIN (SELECT zipcode, count(*) AS total_hydrants FROM hydrants WHERE borough = 'MANHATTAN' GROUP BY zipcode) h
-  ON i.zipcode = h.zipcode"""
-COVERAGE_BY_ZIP_SQL = _ZIP_COVERAGE_SQL
-COVERAGE_BY_BOROUGH_SQL = """
-SELECT coalesce(i.borough, h.borough) AS borough,
-       CAST(sum(coalesce(i.total_inspections, 0)) AS BIGINT) AS total_inspections,
-       CAST(sum(coalesce(h.total_hydrants, 0)) AS BIGINT) AS total_hydrants
-FROM (SELECT borough, count(*) AS total_inspections FROM inspection GROUP BY borough) i
-FULL OUTER JOIN (SELECT borough, count(*) AS total_hydrants FROM hydrants GROUP BY borough) h
-  ON i.borough = h.borough
-GROUP BY 1"""
-COVERAGE_AND_FIRES_BY_ZIP_SQL = f"""
-SELECT c.zipcode AS location, c.total_inspections, c.total_hydrants,
-       coalesce(f.n, 0) AS total_fire_incidents
-FROM ({_ZIP_COVERAGE_SQL}) c
-LEFT JOIN (SELECT borough, zipcode, count(*) AS n FROM fire_incident GROUP BY borough, zipcode) f
-  ON c.zipcode = f.zipcode"""
-COVERAGE_AND_FIRES_BY_BOROUGH_SQL = """
-SELECT i.borough, i.total_inspections, h.total_hydrants, coalesce(f.n, 0) AS total_fire_incidents
-FROM (SELECT borough, count(*) AS total_inspections FROM inspection GROUP BY borough) i
-JOIN (SELECT borough, count(*) AS total_hydrants FROM hydrants GROUP BY borough) h ON i.borough = h.borough
-LEFT JOIN (SELECT borough, count(*) AS n FROM fire_incident GROUP BY borough) f ON i.borough = f.borough"""
-FIRES_AND_HYDRANTS_BY_BOROUGH_SQL = """
-SELECT coalesce(f.borough, h.borough) AS borough, coalesce(f.n, 0) AS total_fire_incidents,
-       coalesce(h.total_hydrants, 0) AS total_hydrants
-FROM (SELECT borough, count(*) AS n FROM fire_incident GROUP BY borough) f
-FULL OUTER JOIN (SELECT borough, count(*) AS total_hydrants FROM hydrants GROUP BY borough) h
-  ON f.borough = h.borough"""

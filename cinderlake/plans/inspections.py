@@ -115,21 +115,10 @@ def profile_inspections_by_zip_year(spark: SparkSession, data_dir: str) -> DataF
 
 
 # DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
-def _status_summary_sql(keys: str) -> str:
-    return f"""
-SELECT {keys}, avg(n) AS avg_inspections_per_year, CAST(sum(n) AS BIGINT) AS total_inspections_per_year,
-       CAST(coalesce(sum(n) FILTER (WHERE status = 'APPROVAL'), 0) AS BIGINT) AS total_approved_inspections,
-       CAST(coalesce(sum(n) FILTER (WHERE status LIKE 'NOT%'), 0) AS BIGINT) AS total_not_approved_inspections
-FROM (SELECT {keys}, status, count(*) AS n FROM inspection GROUP BY {keys}, status) GROUP BY {keys}"""
-
-
 CLEAN_INSPECTIONS_SQL = "SELECT * FROM inspection"
 AVG_INSPECTIONS_BY_YEAR_SQL = """
 SELECT year, CAST(count(*) AS DOUBLE) AS avg_inspections_per_year FROM inspection GROUP BY year"""
 TOTAL_INSPECTIONS_BY_YEAR_SQL = "SELECT year, count(*) AS total_inspections_per_year FROM inspection GROUP BY year"
-INSPECTION_STATUS_BY_YEAR_SQL = _status_summary_sql("year")
-INSPECTION_STATUS_BY_BOROUGH_YEAR_SQL = _status_summary_sql("borough, year")
-INSPECTION_STATUS_BY_ZIP_YEAR_SQL = _status_summary_sql("zipcode, year")
 INSPECTIONS_BY_STATUS_SQL = "SELECT status, count(*) AS inspection_count FROM inspection GROUP BY status"
 INSPECTIONS_BY_BOROUGH_SQL = "SELECT borough, count(*) AS inspection_count FROM inspection GROUP BY borough"
 INSPECTIONS_BY_ZIP_SQL = "SELECT zipcode, count(*) AS inspection_count FROM inspection GROUP BY zipcode"

@@ -92,8 +92,10 @@ def response_time_model(spark: SparkSession, data_dir: str, train_share: float =
                                       loss="huber", solver="l-bfgs")
     else:
         regression = LinearRegression(labelCol="label", predictionCol="_prediction", regParam=reg_param,
-                                      elasticNetParam=0.0, solver="normal")
-    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(rows.filter(F.col("split") == "train"))
+                                      elasticNetParam=0.0, solver="l-bfgs")
+    training = rows.filter(F.col("split") == "train").persist()
+    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(training)
+    training.unpersist()
     prediction = F.expm1("_prediction") if loss == "log" else F.col("_prediction")
     return model.transform(rows).select(
         "borough", "zipcode", "incident_class", "incident_datetime", "hour_of_day", *WEATHER_TERMS,

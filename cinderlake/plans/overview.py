@@ -81,11 +81,10 @@ def inspection_recency_by_zip(spark: SparkSession, data_dir: str, first: int = F
     """
     data = FireData(spark, data_dir)
     zips = data.raw.zip_areas.select("zipcode").distinct()
-    inspected = data.inspections.filter(F.col("zipcode").isNotNull())
-    latest = inspected.groupBy("zipcode").agg(F.max("insp_date").alias("last_inspection"),
+    latest = data.inspections.groupBy("zipcode").agg(F.max("insp_date").alias("last_inspection"),
                                               F.count(F.lit(1)).alias("inspections"))
-    # The newest date over the per-ZIP summary: one row per inspected ZIP, so the
-    # single window partition stays as small as the list of ZIPs.
+    # The newest date over the per-ZIP summary, inspections without a ZIP included: one row
+    # per inspected ZIP, so the single window partition stays as small as the list of ZIPs.
     latest = latest.withColumn("_newest", F.max("last_inspection").over(Window.partitionBy()))
     joined = (zips.join(latest, "zipcode", "left")
               .join(fires_per_zip(data.fires, first, last), "zipcode", "left"))
@@ -145,7 +144,7 @@ LEFT JOIN (SELECT zipcode, count(*) AS n FROM fire_incident
 LEFT JOIN (SELECT zipcode, count(*) AS n FROM hydrants GROUP BY zipcode) h ON z.zipcode = h.zipcode"""
 INSPECTION_RECENCY_BY_ZIP_SQL = """
 SELECT z.zipcode, i.last_inspection, coalesce(i.n, 0) AS inspections,
-       CAST(date_diff('day', i.last_inspection, (SELECT max(insp_date) FROM inspection WHERE zipcode IS NOT NULL))
+       CAST(date_diff('day', i.last_inspection, (SELECT max(insp_date) FROM inspection))
             AS INTEGER) AS days_since_inspection,
        coalesce(f.n, 0) AS fires
 FROM (SELECT DISTINCT zipcode FROM zip_areas) z

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinderlake.operators import profiling
+from cinderlake.operators.cleaning import inspection_fields
 from cinderlake.plans.catalog import FireData
 
 
@@ -21,14 +21,8 @@ def incident_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_borough_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspection rows per borough name found anywhere in them, raw and cleaned."""
-    data = FireData(spark, data_dir)
-    raw = data.raw.inspection_raw
-    raw_counts = profiling.profile_mentions(raw, [F.col(c) for c in raw.columns], "raw")
-    clean = data.inspections
-    clean_fields = [F.col("insp_date").cast("string"), F.col("status"), F.col("zipcode"),
-                    F.col("borough"), F.col("year").cast("string")]
-    clean_counts = profiling.profile_mentions(clean, clean_fields, "clean")
-    return raw_counts.unionByName(clean_counts)
+    keep, cleaned = inspection_fields()
+    return profiling.profile_mentions(FireData(spark, data_dir).raw.inspection_raw, keep, cleaned)
 
 
 # DuckDB statements of the same reports over the raw and cleaned tables (see catalog.standalone_sql).

@@ -29,6 +29,11 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
         split_fields(F.col("value"), sep).alias("fields"))
 
 
+def read_source_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files at ``path`` as (file_name, line), lines of the wrong width included."""
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 def read_yearly(spark: SparkSession, folder: str, prefix: str, years=range(2011, 2021),
                 sep: str = "\t") -> DataFrame:
     """Read ``<prefix><year>.txt`` files of a folder as one scan, tagged with ``year``.

@@ -15,7 +15,6 @@ grows with the time span covered, not with the number of records.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +29,17 @@ from cinderlake.sources.tables import table_path
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of folder ``source``, oldest first.
 
-    A table stored as a single local file is streamed from its folder with a file
-    name filter, since a file stream source watches folders.
+    A table stored as a single file is streamed from its folder with a file name filter, since
+    a file stream source watches folders. Any path or URI that Spark can read will do.
     """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    table = spark.read.parquet(source)
+    reader = spark.readStream.schema(table.schema)
+    folder, _, name = source.rstrip("/").rpartition("/")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
+    if any(file.endswith(f"/{name}") for file in table.inputFiles()[:1]):
+        reader = reader.option("pathGlobFilter", name)
+        source = folder
     return reader.parquet(source)
 
 
@@ -98,30 +98,31 @@ def inspection_status_counts(inspection_stream: DataFrame) -> DataFrame:
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's table and progress. Naming the same folder again resumes that run."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stream_clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_incidents(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the whole dispatch table through the cleaner into a fresh fire_incident
     table and return that table."""
-    run = _run_folder(spark, "stream-clean-incidents")
+    run = run or _run_folder(spark, "stream-clean-incidents")
     query = start_clean_incidents(spark, table_path(data_dir, "fire_dispatch"), f"{run}/fire_incident",
                                   f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/fire_incident")
 
 
-def stream_fires_by_borough_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fires_by_borough_hour(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the whole dispatch table and return the running fire counts per borough and hour."""
-    run = _run_folder(spark, "stream-fires-by-borough-hour")
+    run = run or _run_folder(spark, "stream-fires-by-borough-hour")
     counts = fires_by_borough_hour_counts(read_stream(spark, table_path(data_dir, "fire_dispatch")))
     start_running_counts(counts, f"{run}/updates", f"{run}/checkpoint").awaitTermination()
     return read_running_counts(spark, f"{run}/updates", ["borough", "hour"], "fire_count")
 
 
-def stream_inspection_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inspection_status_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the whole inspection table and return running counts per borough, year and status."""
-    run = _run_folder(spark, "stream-inspection-status-counts")
+    run = run or _run_folder(spark, "stream-inspection-status-counts")
     counts = inspection_status_counts(read_stream(spark, table_path(data_dir, "inspection_raw")))
     start_running_counts(counts, f"{run}/updates", f"{run}/checkpoint").awaitTermination()
     return read_running_counts(spark, f"{run}/updates", ["borough", "year", "status"], "inspection_count")

@@ -1,35 +1,47 @@
 """Census assembly on small hand-made extracts."""
 
-from cinderlake.operators.census import combine_census, combine_decennial, greatest_per_key, income_extremes_by_year
+from cinderlake.functions.census import census_number, share_to_count
+from cinderlake.operators.census import combine_census, combine_decennial, income_extremes_by_year
 
 MEAN = "year int, zipcode string, mean_income double, mean_income_white double, mean_income_black double, " \
        "mean_income_asian double"
-MEDIAN = "year int, zipcode string, median_income double, median_income_white double, " \
-         "median_income_black double, median_income_asian double"
-AGE = "year int, zipcode string, tot_pop int, male_pop int, female_pop int"
+LINES = "file_name string, line_no long, fields array<string>"
 
 
-def test_greatest_per_key_treats_null_as_lowest(spark):
-    df = spark.createDataFrame([(1, None, 5.0), (1, 2.0, None), (1, 2.0, 1.0), (2, None, None)],
-                               "k int, a double, b double")
-    got = sorted(map(tuple, greatest_per_key(df, ["k"], ["a", "b"]).collect()))
-    assert got == [(1, 2.0, 1.0), (2, None, None)]
+def census_line(file_name, zipcode, values, width):
+    """A made-up census line with ``values`` at their positions and '1' elsewhere."""
+    fields = ["1"] * width
+    fields[1] = f"ZCTA5 {zipcode}"
+    for position, value in values.items():
+        fields[position] = value
+    return file_name, 2, fields
 
 
 def test_combine_census_keys_are_the_union_and_missing_sides_are_zero(spark):
-    mean = spark.createDataFrame([(2011, "10001", 50.0, 1.0, 2.0, 3.0), (2011, "10001", 40.0, 9.0, 9.0, 9.0)], MEAN)
-    median = spark.createDataFrame([(2011, "11201", 30.0, None, 1.0, 1.0)], MEDIAN)
-    age = spark.createDataFrame([(2012, "1000A", 10, 4, 6)], AGE)
-    rows = {(r.year, r.zipcode): r for r in combine_census(mean, median, age).collect()}
+    lines = spark.createDataFrame([
+        census_line("MeanIncome2011.txt", "10001", {4: "50", 64: "1"}, 120),
+        census_line("MeanIncome2011.txt", "10001", {4: "40", 64: "9"}, 120),
+        census_line("MedianIncome2011.txt", "11201", {4: "30", 8: "x"}, 120),
+        census_line("AgeGender2012.txt", "1000A", {2: "10", 4: "4", 6: "6"}, 220),
+        census_line("AgeGender2012.txt", "10002", {2: "10"}, 60),
+    ], LINES)
+    rows = {(r.year, r.zipcode): r for r in combine_census(lines).collect()}
     assert set(rows) == {(2011, "10001"), (2011, "11201"), (2012, "1000A")}
     a = rows[(2011, "10001")]
-    assert (a.borough, a.mean_income, a.median_income, a.tot_pop) == ("MANHATTAN", 50.0, 0.0, 0)
+    assert (a.borough, a.mean_income, a.mean_income_white, a.median_income, a.tot_pop) == ("MANHATTAN", 50.0, 1.0, 0.0, 0)
     b = rows[(2011, "11201")]
-    assert (b.borough, b.median_income_white, b.mean_income) == ("BROOKLYN", 0.0, 0.0)
+    assert (b.borough, b.median_income, b.median_income_white, b.mean_income) == ("BROOKLYN", 30.0, 0.0, 0.0)
     c = rows[(2012, "1000A")]
     assert (c.borough, c.tot_pop, c.female_pop) == (None, 10, 6)
 
 
+def test_words_and_suffixes_are_no_numbers_and_shares_are_exact(spark):
+    cells = spark.createDataFrame([("NaN",), ("Infinity",), ("12d",), ("12.5",), ("N",)], "cell string")
+    assert [r[0] for r in cells.select(census_number(cells.cell, ("N",))).collect()] == [None, None, None, 12.5, 0.0]
+    shares = spark.createDataFrame([("33.333333", 3), ("50.0", 5)], "share string, people int")
+    assert [r[0] for r in shares.select(share_to_count(shares.share, shares.people)).collect()] == [0, 2]
+
+
 def test_combine_decennial_keeps_missing_side_null(spark):
     lines = spark.createDataFrame([
         ("Population2020.txt", 0, ["GEO_ID", "NAME", "P1"]),

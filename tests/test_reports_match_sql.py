@@ -46,9 +46,6 @@ PAIRS = [
     (census.combine_census, census.COMBINE_CENSUS_SQL),
     (census.combine_decennial, census.COMBINE_DECENNIAL_SQL),
     (census.income_extremes_by_year, census.INCOME_EXTREMES_BY_YEAR_SQL),
-    (census.housing_and_fires, census.HOUSING_AND_FIRES_SQL),
-    (census.income_and_fires, census.INCOME_AND_FIRES_SQL),
-    (census.weighted_income_and_fires, census.WEIGHTED_INCOME_AND_FIRES_SQL),
     (census.fires_per_capita_by_zip_year, census.FIRES_PER_CAPITA_BY_ZIP_YEAR_SQL),
     (census.fires_per_housing_unit_by_zip, census.FIRES_PER_HOUSING_UNIT_BY_ZIP_SQL),
     (census.income_fire_correlation_by_year, census.INCOME_FIRE_CORRELATION_BY_YEAR_SQL),
@@ -64,9 +61,6 @@ PAIRS = [
     (inspections.profile_inspections_by_zip_year, inspections.PROFILE_INSPECTIONS_BY_ZIP_YEAR_SQL),
     (inspections.avg_inspections_by_year, inspections.AVG_INSPECTIONS_BY_YEAR_SQL),
     (inspections.total_inspections_by_year, inspections.TOTAL_INSPECTIONS_BY_YEAR_SQL),
-    (inspections.inspection_status_by_year, inspections.INSPECTION_STATUS_BY_YEAR_SQL),
-    (inspections.inspection_status_by_borough_year, inspections.INSPECTION_STATUS_BY_BOROUGH_YEAR_SQL),
-    (inspections.inspection_status_by_zip_year, inspections.INSPECTION_STATUS_BY_ZIP_YEAR_SQL),
     (inspections.inspections_by_status, inspections.INSPECTIONS_BY_STATUS_SQL),
     (inspections.inspections_by_borough, inspections.INSPECTIONS_BY_BOROUGH_SQL),
     (inspections.inspections_by_zip, inspections.INSPECTIONS_BY_ZIP_SQL),
@@ -80,12 +74,6 @@ PAIRS = [
     (hydrants.hydrants_by_zip, hydrants.HYDRANTS_BY_ZIP_SQL),
     (hydrants.hydrants_by_borough_zip, hydrants.HYDRANTS_BY_BOROUGH_ZIP_SQL),
     (hydrants.hydrants_by_zip_in_borough, hydrants.HYDRANTS_BY_ZIP_IN_BOROUGH_SQL),
-    (hydrants.hydrants_with_inspections, hydrants.HYDRANTS_WITH_INSPECTIONS_SQL),
-    (hydrants.coverage_by_zip, hydrants.COVERAGE_BY_ZIP_SQL),
-    (hydrants.coverage_by_borough, hydrants.COVERAGE_BY_BOROUGH_SQL),
-    (hydrants.coverage_and_fires_by_zip, hydrants.COVERAGE_AND_FIRES_BY_ZIP_SQL),
-    (hydrants.coverage_and_fires_by_borough, hydrants.COVERAGE_AND_FIRES_BY_BOROUGH_SQL),
-    (hydrants.fires_and_hydrants_by_borough, hydrants.FIRES_AND_HYDRANTS_BY_BOROUGH_SQL),
     (streaming.stream_clean_incidents, streaming.STREAM_CLEAN_INCIDENTS_SQL),
     (streaming.stream_fires_by_borough_hour, streaming.STREAM_FIRES_BY_BOROUGH_HOUR_SQL),
     (streaming.stream_inspection_status_counts, streaming.STREAM_INSPECTION_STATUS_COUNTS_SQL),

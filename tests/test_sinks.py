@@ -1,6 +1,10 @@
 """Writers and text sources: reruns neither double nor lose rows."""
 
 import os
+import uuid
+
+import pytest
+from pyspark.sql import functions as F
 
 from cinderlake.sources.sinks import append_load, write_by_year, write_delimited, write_table
 from cinderlake.sources.text import fields_to_columns, read_delimited, read_yearly
@@ -123,3 +127,28 @@ def test_inspection_and_hydrant_text_readers(spark, scratch):
     assert [(str(r[0]), r[1], r[2], r[3], r[4]) for r in insp] == [("2018-03-15", "APPROVAL", "10001", "MANHATTAN", 2018)]
     hyd = [tuple(r) for r in clean_hydrants(read_hydrant_text(spark, f"{scratch}/hyd.txt")).collect()]
     assert hyd == [("Manhattan", -73.99, 40.75)]
+
+
+def test_a_failed_write_leaves_the_earlier_table(spark, scratch):
+    write_table(spark.createDataFrame([(1,)], "k int"), f"{scratch}/t")
+    with pytest.raises(Exception, match="made up"):
+        write_table(spark.range(3).select(F.raise_error(F.lit("made up"))), f"{scratch}/t")
+    assert [r.k for r in spark.read.parquet(f"{scratch}/t").collect()] == [1]
+
+
+def test_export_keeps_values_as_they_are(spark, scratch):
+    rows = spark.createDataFrame([(" Brooklyn", "", None, 3)], "a string, b string, c string, d int")
+    write_delimited(rows, f"{scratch}/x")
+    assert [r.value for r in spark.read.text(f"{scratch}/x").collect()] == [" Brooklyn,,,3"]
+
+
+def test_managed_load_succeeds_after_a_stopped_first_load(spark):
+    from cinderlake.sources.sinks import append_managed
+
+    table = f"stopped_load_{uuid.uuid4().hex}"
+    rows = spark.range(2).withColumn("v", F.lit("x"))
+    with pytest.raises(Exception, match="made up"):
+        append_managed(rows.withColumn("v", F.raise_error(F.lit("made up")).cast("string")), table, "first")
+    append_managed(rows, table, "first")
+    assert spark.table(table).count() == 2
+    spark.sql(f"DROP TABLE {table}")

@@ -59,3 +59,9 @@ def test_inspection_counts_stream_equals_batch(spark, small_dir):
     clean = clean_inspections(read_table(spark, small_dir, "inspection_raw"))
     want = {tuple(r[:3]): r[3] for r in clean.groupBy("borough", "year", "status").count().collect()}
     assert got == want
+
+
+def test_a_second_call_on_the_same_run_folder_adds_nothing(spark, small_dir, scratch):
+    first = jobs.stream_clean_incidents(spark, f"file://{small_dir}", f"{scratch}/run").count()
+    assert first > 0
+    assert jobs.stream_clean_incidents(spark, f"file://{small_dir}", f"{scratch}/run").count() == first
