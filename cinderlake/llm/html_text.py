@@ -2,8 +2,8 @@
 
 Every element path and every block of text on a page is a token. Tokens of one host that occur
 equally often on each of its pages form an equivalence class: they come from the host's template.
-A text that occurs exactly where its element does, on most pages of the host, is therefore part of
-the template, while text that changes fills a slot. Occurrence vectors are compared by a hash that
+A text in one class with elements found on most pages of the host is therefore part of the template,
+while text that changes fills a slot. Occurrence vectors are compared by a hash that
 merges in any order, so they are never gathered; a large host costs rows, not memory. Slots in
 menus, footers, adverts and the like are told by the elements around them.
 """
@@ -127,8 +127,8 @@ def host_column() -> F.Column:
 def template_texts(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """host and texts: keys of the text blocks that belong to the host's template.
 
-    Such a block has the same occurrence vector as the element path that holds it, and that path is
-    on at least ``least_pages`` different pages and on half of the host's pages.
+    Such a block is in one equivalence class with the page itself or with an element path of the main
+    text, and that class is on at least ``least_pages`` different pages and half of the host's pages.
     """
     def tokens(batches):
         for batch in batches:
@@ -147,11 +147,12 @@ def template_texts(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     vector = F.struct(F.bit_xor(F.xxhash64("page", "n")), F.sum("n"), F.count("*")).alias("vector")
     classes = found.groupBy("host", "path", "text").agg(
         vector, F.count("*").alias("pages"), F.approx_count_distinct("page").alias("different"))
-    elements = classes.where("text = 0 AND path <> 0").select("host", "path", "vector", "pages", "different")
-    hosts = classes.where("path = 0").select("host", F.col("pages").alias("all_pages"))
-    wide = elements.join(hosts, "host").where((F.col("different") >= least_pages) & (2 * F.col("pages") >= F.col("all_pages")))
-    texts = classes.where("text <> 0").where(F.col("pages") >= least_pages).select("host", "path", "vector", "text")
-    return texts.join(wide, ["host", "path", "vector"]).groupBy("host").agg(F.collect_set("text").alias("texts"))
+    structure = classes.where("text = 0")
+    hosts = structure.where("path = 0").select("host", F.col("pages").alias("all_pages"))
+    wide = structure.join(hosts, "host").where((F.col("different") >= least_pages) & (2 * F.col("pages") >= F.col("all_pages")))
+    texts = classes.where("text <> 0").where(F.col("pages") >= least_pages)
+    return texts.join(wide.select("host", "vector").distinct(), ["host", "vector"]).groupBy("host").agg(
+        F.collect_set("text").alias("texts"))
 
 
 def extract_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
