@@ -39,6 +39,8 @@ toolbar widget""".split())
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
 KEY_BITS = 63
+#: Parts into which each host's pages are dealt when they meet its template, for hosts with most of the pages.
+SALTS = 64
 
 
 def is_aside(name: str, attributes: str, within_article: bool) -> bool:
@@ -171,6 +173,7 @@ def extract_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
 
     blocks = pages.select("page_id", "url", host_column().alias("host"), "html").mapInArrow(
         read, "page_id long, url string, host string, blocks array<struct<key: long, text: string>>")
-    templates = template_texts(pages, least_pages)
+    blocks = blocks.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)))
+    templates = template_texts(pages, least_pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<bigint>")))
     slots = F.filter("blocks", lambda b: F.col("texts").isNull() | ~F.array_contains("texts", b["key"]))
-    return blocks.join(templates, "host", "left").select("page_id", "url", F.array_join(slots["text"], "\n").alias("text"))
+    return blocks.join(templates, ["host", "salt"], "left").select("page_id", "url", F.array_join(slots["text"], "\n").alias("text"))
