@@ -56,7 +56,7 @@ def is_fire_record(df: DataFrame):
     return cond & ~line_would_split(df)
 
 
-def clean_incidents(dispatch: DataFrame) -> DataFrame:
+def clean_incidents(dispatch: DataFrame, keep_id: bool = False) -> DataFrame:
     """Raw dispatch records to the fire_incident table.
 
     Keeps rows whose class group mentions 'fires' (any case) and whose required
@@ -64,10 +64,14 @@ def clean_incidents(dispatch: DataFrame) -> DataFrame:
     parsed from 12-hour text, the address is normalized, a ZIP that is not all digits
     becomes NULL, and the incident time rounded to the hour is added.
 
+    ``keep_id`` puts the incident's id in front.
+
     The projection is staged so the hour rounding reuses each parsed time instead
     of parsing the text again.
     """
+    ids = ["starfire_incident_id"] if keep_id else []
     kept = dispatch.filter(is_fire_record(dispatch)).select(
+        *ids,
         F.col("incident_borough").alias("borough"),
         F.when(all_digits(F.col("zipcode")), F.col("zipcode")).alias("zipcode"),
         normalize_address(F.col("alarm_box_location")).alias("alarm_location"),
@@ -84,7 +88,7 @@ def clean_incidents(dispatch: DataFrame) -> DataFrame:
         F.col("ladders_assigned_quantity").cast("int").alias("ladders_assigned"),
     )
     rounded = round_to_hour(F.col("incident_datetime")).alias("incident_rounded_datetime")
-    return kept.select(*FIRE_INCIDENT_COLUMNS[:-1], rounded)
+    return kept.select(*ids, *FIRE_INCIDENT_COLUMNS[:-1], rounded)
 
 
 def weather_time_ok():

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cinderlake.functions.datetime import in_years
 from cinderlake.functions.places import zip_to_borough
 from cinderlake.operators.aggregate import count_by, exact_median, top_k_per_group
+from cinderlake.operators.cleaning import clean_incidents
 from cinderlake.plans.catalog import FireData
+from cinderlake.sources.sinks import write_table
 
 FIRST_YEAR, LAST_YEAR = 2011, 2020
 DWELLING_CLASSES = (
@@ -192,6 +194,28 @@ def approx_distinct_alarm_boxes(spark: SparkSession, data_dir: str, rsd: float =
         F.approx_count_distinct("alarm_box_number", rsd).alias("distinct_boxes"))
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per incident id: the version that closed last, NULL counting as earliest.
+
+    Ties go to the version whose other columns, compared in order with NULL lowest, are greatest, so
+    merging the same or an older version again changes nothing.
+    """
+    others = [name for name in versions.columns if name != "starfire_incident_id"]
+    latest = F.max(F.struct("incident_close_time", F.struct(*others).alias("row"))).alias("latest")
+    return versions.groupBy("starfire_incident_id").agg(latest).select("starfire_incident_id", "latest.row.*")
+
+
+def latest_fire_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned fires without repeats: each incident once, in its latest version."""
+    return latest_versions(clean_incidents(FireData(spark, data_dir).raw.fire_dispatch, keep_id=True))
+
+
+def merge_fire_incidents(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Merge the cleaned fires into the stored table at path ``table``, which must exist."""
+    new = latest_fire_incidents(spark, data_dir)
+    write_table(latest_versions(spark.read.parquet(table).unionByName(new)), table)
+
+
 def response_time_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borough and hour of day: fires, mean and exact median response time.
 

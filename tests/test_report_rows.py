@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cinderlake.plans import census, fires, hydrants, inspections, overview, profiles
+from cinderlake.sources.sinks import write_table
 from cinderlake.sources.tables import FIRE_DISPATCH_COLUMNS, FIRE_DISPATCH_INT_COLUMNS, HYDRANT_COLUMNS, INSPECTION_COLUMNS
 
 DWELLING = "Private Dwelling Fire"
@@ -96,3 +97,15 @@ def test_only_complete_fires_are_kept(spark, city):
     assert len(kept) == 5
     assert sorted(r.zipcode or "" for r in kept) == ["", "10001", "10001", "10001", "10001"]
     assert str(min(r.incident_datetime for r in kept)) == "2019-03-05 13:02:03"
+
+
+def test_merging_versions_again_changes_nothing(spark, city, tmp_path):
+    latest = fires.latest_fire_incidents(spark, city)
+    assert latest.columns[0] == "starfire_incident_id" and len(latest.columns) == 16
+    expected = latest.collect()
+    # All made-up fires share id 7 and close together; the greatest borough text wins.
+    assert [(r.starfire_incident_id, r.borough) for r in expected] == [(7, "QUEENS")]
+    write_table(latest, f"{tmp_path}/fires")
+    for _ in range(2):
+        fires.merge_fire_incidents(spark, city, f"{tmp_path}/fires")
+        assert spark.read.parquet(f"{tmp_path}/fires").collect() == expected

@@ -148,5 +148,5 @@ def test_borough_mention_follows_search_order(spark):
         ("12 MANHATTAN AVE", "BROOKLYN"), ("BRONX RIVER RD", "MANHATTAN"), ("brooklyn", None),
         (None, "RICHMOND / STATEN ISLAND"), ("QUEENS BLVD", "x"),
     ], "a string, b string")
-    got = {r.borough: r.row_count for r in profile_mentions(rows, [F.col("a"), F.col("b")], "raw").collect()}
+    got = {r.borough: r.row_count for r in profile_mentions(rows, F.lit(False), [F.col("a")]).collect()}
     assert got == {"MANHATTAN": 1, "BRONX": 1, "RICHMOND / STATEN ISLAND": 1, "QUEENS": 1}
