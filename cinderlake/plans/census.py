@@ -6,7 +6,7 @@ so every join combines two summaries keyed by place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderlake.operators import census as ops
@@ -107,6 +107,27 @@ def fires_per_capita_by_zip_year(spark: SparkSession, data_dir: str, first: int
         F.when(F.col("tot_pop") != 0, count * 1000.0 / F.col("tot_pop")).alias("fires_per_1000"))
 
 
+def age_groups_and_fires_by_zip_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children under 15 and residents of 65 and over per ZIP and year beside its fires.
+
+    If a ZIP repeats within a year, the row whose counts, compared in order with NULL lowest, are
+    greatest counts.
+    """
+    def people(first: int, last: int) -> Column:
+        known = F.filter(F.slice("age_bands.total", first + 1, last - first + 1), lambda n: n.isNotNull())
+        return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0).cast("long"), lambda total, n: total + n))
+
+    data = FireData(spark, data_dir)
+    ages = data.age_sex.select("year", "zipcode", F.struct(
+        "tot_pop", people(0, 2).alias("tot_children"), people(13, 17).alias("tot_oldies")).alias("people"))
+    ages = ages.groupBy("year", "zipcode").agg(F.max("people").alias("people")).select("year", "zipcode", "people.*")
+    fires = count_by(data.fires.withColumn("year", F.year("incident_datetime")), ["zipcode", "year"], "fires")
+    return ages.join(fires, ["year", "zipcode"], "left").select(
+        "year", "zipcode", "tot_pop", "tot_children", "tot_oldies",
+        F.try_divide(F.col("tot_children") + F.col("tot_oldies"), F.col("tot_pop")).alias("vulnerable_share"),
+        F.coalesce("fires", F.lit(0)).alias("fires"))
+
+
 def fires_per_housing_unit_by_zip(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR,
                                   last: int = LAST_YEAR) -> DataFrame:
     """Fires in the period per 1,000 housing units for every decennial ZIP."""
