@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from cinderlake.llm.encoding import pack_ids, rows_of, split_words
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PARCEL = "chunk long, part int, data binary"
 CHUNKS_PER_TASK = 2**20
+LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @cache
@@ -99,9 +101,13 @@ def encode_texts(docs: DataFrame, ranks: str, chunk_chars: int = 16_000_000) ->
 
     ``docs`` needs doc_id and text, and must return the same rows in the same partitions when read
     twice, as a stored table does; other columns are ignored. Null texts are empty and get no ids;
-    repeated rows are encoded each.
+    repeated rows are encoded each. Spark cuts stored tables by the number of cores it has at the
+    moment, so that number is fixed for the session here: executors may come and go between the reads.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    session = docs.sparkSession
+    parts = int(session.conf.get("spark.sql.shuffle.partitions"))
+    if not session.conf.get(LEAST_SPLITS, None):
+        session.conf.set(LEAST_SPLITS, session.sparkContext.defaultParallelism)
 
     def ask(batches):
         for chunk, _, _, by_part in chunked(batches, parts, chunk_chars):
@@ -130,7 +136,10 @@ def encode_texts(docs: DataFrame, ranks: str, chunk_chars: int = 16_000_000) ->
             if part < parts:
                 ids += unpack(data)["ids"].to_pylist()
                 continue
-            for rows in unpack(data).to_batches(max_chunksize=1024):
+            chunk = unpack(data)
+            if pc.max(pc.list_flatten(chunk["words"])).as_py() != len(ids) - 1:
+                raise RuntimeError("the documents lay in other partitions when read again; store them as a table first")
+            for rows in chunk.to_batches(max_chunksize=1024):
                 texts = [b"".join(map(ids.__getitem__, words)) for words in rows["words"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "ids"])
             ids = []

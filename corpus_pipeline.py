@@ -26,14 +26,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, as learned from the labels table."""
+    """Drop documents that are more likely toxic than not, as learned from the labels table.
+
+    Each is judged by its own text, also where ids are missing or name several texts.
+    """
     model = train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    content = F.xxhash64("doc_id", "text")
+    toxic = score_toxicity(docs.withColumn("doc_id", content), model).where("score >= 0.5").select(F.col("doc_id").alias("_content"))
+    return docs.withColumn("_content", content).join(toxic, "_content", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Repeated rows of that id all stay, and so do documents without an id, which nothing can name.
+    """
     dropped = group_near_copies(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

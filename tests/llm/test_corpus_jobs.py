@@ -214,3 +214,36 @@ def test_the_pipeline_keeps_clean_documents(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir).select("doc_id").distinct()
     documents = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     assert 0.4 * documents.count() < packed.count() < documents.count()
+
+
+def test_pipeline_stages_take_documents_without_ids_and_repeated_rows(spark, small_dir, scratch):
+    import corpus_pipeline
+
+    random = np.random.default_rng(4)
+    # "grumblefool" stands for an insult; the word is made up for the test.
+    texts = [" ".join([*random.choice(["river", "stone", "green", "walk", "light"], 60), *["grumblefool"] * (i % 4 == 0) * 2]) for i in range(300)]
+    named = spark.createDataFrame([*enumerate(texts), *enumerate(texts[:8])], "doc_id long, text string").withColumn("score", F.lit("extra"))
+    odd = named.unionByName(named.withColumn("doc_id", F.lit(None).cast("long")))
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, odd, scratch)
+    assert kept.columns == odd.columns
+    assert Counter(r.doc_id for r in kept.collect()) == {None: 231, **{i: 1 + (i < 8) for i in range(300) if i % 4}}
+
+    documents = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    odd = documents.unionByName(documents.withColumn("doc_id", F.lit(None).cast("long")))
+    good, single = (stage(spark, documents, small_dir).count() for stage in (
+        corpus_pipeline.keep_good_quality, corpus_pipeline.keep_one_of_near_copies))
+    assert corpus_pipeline.keep_good_quality(spark, odd, small_dir).count() == 2 * good
+    assert corpus_pipeline.keep_one_of_near_copies(spark, odd, small_dir).count() == single + documents.count()
+
+
+def test_every_job_takes_rows_without_ids(spark, scratch):
+    rows = [(None, "one two three"), (None, None), (3, "one two three"), (3, "one two three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    results = [packing.pack_documents(docs, BYTE_BPE), token_counts.count_tokens(docs, PIECES), byte_bpe.encode_texts(docs, RANKS),
+               simhash.group_near_copies(docs), quality.judge_quality(docs),
+               token_files.read_token_files(spark, token_files.write_token_files(docs, WORD_BPE, scratch, end_id=2))]
+    for result in results:
+        assert Counter(r.doc_id for r in result.collect()) == {None: 2, 3: 2}, result.columns
