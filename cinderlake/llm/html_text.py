@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cinderlake.llm.encoding import rows_of
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 NAME = re.compile(r"[a-z]+")
 
 BLOCKS = set("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form
@@ -31,11 +31,14 @@ ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = set("script style noscript template textarea title iframe svg".split())
 ASIDE_ELEMENTS = set("head nav footer aside form button select menu dialog".split()) | UNREAD
-#: Words in class, id or role that mark what stands around an article.
+#: Words that mark what stands around an article, if a class, id or role holds no words but these and those of place.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice
 notices popup promo promotion related replies reply share sharing sidebar social sponsor sponsored subscribe
 toolbar widget""".split())
+PLACE_NAMES = set("""area bar bottom box buttons container global inner left links list main outer right section site top wrap
+wrapper""".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
 KEY_BITS = 63
@@ -47,11 +50,23 @@ def is_aside(name: str, attributes: str, within_article: bool) -> bool:
     """Whether an element holds something other than the page's main text."""
     if name in ASIDE_ELEMENTS or name == "header" and not within_article:
         return True
-    for key, value in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
-        if key.lower() == "hidden" or name not in ("html", "body", "main", "article") and ASIDE_NAMES.intersection(
-                NAME.findall(value.lower())):
-            return True
-    return False
+    if not attributes.strip():
+        return False
+    values = {key.lower(): value.strip("\"'").lower() for key, value in reversed(ATTRIBUTE.findall(attributes))}
+    if "hidden" in values:
+        return True
+    if name in ("html", "body", "main", "article"):
+        return False
+    names = [*values.get("class", "").split(), *values.get("role", "").split()]
+    if not within_article and name not in HEADINGS:  # ids within an article are mostly made from its headings
+        names.append(values.get("id", ""))
+    return any(marks_aside(NAME.findall(each), within_article) for each in names)
+
+
+def marks_aside(words: list[str], within_article: bool) -> bool:
+    """Whether the words of one name say nothing but that its element stands beside the main text."""
+    marks = ASIDE_NAMES.intersection(words)
+    return marks.issuperset(set(words) - PLACE_NAMES) and bool(marks - {"header"} if within_article else marks)
 
 
 def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:

@@ -177,6 +177,15 @@ def test_pages_lose_what_their_host_repeats_and_what_stands_aside(spark):
     assert (found[20], found[21], found[23]) == ("", "", "plain < text")
 
 
+@pytest.mark.parametrize("page", [
+    "<body style='overflow:hidden'><p>Kept</p>", "<article aria-hidden=false><p>Kept</p></article>", "<p title='Hidden gems' data-id=ad>Kept</p>",
+    "<article><section id='social-history'><p>Kept</p></section></article>", "<article><h2 id=notice-period>Kept</h2></article>",
+    "<article><div class='entry-header'><h1>Kept</h1></div></article>", "<h2 id='cookies'>Kept</h2>", "<div class='entry-header'>Kept</div>",
+    "<p>Kept</p><p HIDDEN>x</p><div class='post site-footer'>x</div><div id=sidebar>x</div><div role='navigation'>x</div>"])
+def test_attributes_hide_text_only_by_their_own_meaning(page):
+    assert [text for _, text in html_text.read_page(page)[1]] == ["Kept"]
+
+
 def test_byte_bpe_round_trip(spark, docs, empty, scratch):
     docs.write.parquet(f"{scratch}/docs")
     encoding = byte_bpe.load_encoding(RANKS)
