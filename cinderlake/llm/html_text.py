@@ -82,7 +82,7 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:
         text = " ".join(html.unescape("".join(part)).split())
         part.clear()
         if text:
-            _, path, _, in_article = open_elements[-1]
+            _, path, _, in_article = next(element for element in reversed(open_elements) if not element[2])
             blocks.append((path, text, in_article))
 
     page, at = page or "", 0
@@ -95,14 +95,12 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:
                     part.append(found[0])
             continue
         name = name.lower()
-        if name in BLOCKS:
+        if name in BLOCKS and not open_elements[-1][2]:
             close_block()
         if closing:
             depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
             if depth:
-                if open_elements[depth][2] and not open_elements[depth - 1][2]:
-                    part.clear()
-                elif any(element[0] in BLOCKS for element in open_elements[depth:]):
+                if any(element[0] in BLOCKS and not element[2] for element in open_elements[depth:]):
                     close_block()
                 del open_elements[depth:]
             continue
@@ -115,9 +113,11 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:
             continue
         for i in range(len(open_elements) - 1, 0, -1):
             if name in CLOSED_BY.get(open_elements[i][0], ()):
+                if not open_elements[i][2]:
+                    close_block()
                 del open_elements[i:]
                 break
-            if open_elements[i][0] in BLOCKS:
+            if open_elements[i][0] in BLOCKS | ASIDE_ELEMENTS:
                 break
         _, path, aside, in_article = open_elements[-1]
         inside = in_article or name in ("article", "main")

@@ -186,6 +186,14 @@ def test_attributes_hide_text_only_by_their_own_meaning(page):
     assert [text for _, text in html_text.read_page(page)[1]] == ["Kept"]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<article><h2>Title <button>Copy</button></h2><p>Long text <span class='ad'>x</span> goes on</p></article>", ["Title", "Long text goes on"]),
+    ("<article><h2>Title <button><div>Copy</div></button> of it</h2><p>One <select><option>x<option>y</select>two</article>", ["Title of it", "One two"]),
+    ("<article><p>One <span class=ad>x<p>Two</p></article><p>x", ["One", "Two"]), ("One<div class=ad>x</div>two", ["One", "two"])])
+def test_text_around_a_side_element_stays(page, texts):
+    assert [text for _, text in html_text.read_page(page)[1]] == texts
+
+
 def test_byte_bpe_round_trip(spark, docs, empty, scratch):
     docs.write.parquet(f"{scratch}/docs")
     encoding = byte_bpe.load_encoding(RANKS)
