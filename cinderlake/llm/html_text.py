@@ -1,8 +1,8 @@
 """Extract the main text of web pages with templates deduced from the pages of each host.
 
-Every element path and every block of text on a page is a token. Tokens of one host that occur
-equally often on each of its pages form an equivalence class: they come from the host's template.
-A text in one class with elements found on most pages of the host is therefore part of the template,
+Every element path, alone and with each of its classes, and every block of text on a page is a token.
+Tokens of one host that occur equally often on each page form an equivalence class. A class that holds
+elements marks a group of pages with one layout: the texts in it are part of that layout's template,
 while text that changes fills a slot. Occurrence vectors are compared by a hash that
 merges in any order, so they are never gathered; a large host costs rows, not memory. Slots in
 menus, footers, adverts and the like are told by the elements around them.
@@ -42,17 +42,23 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
 KEY_BITS = 63
+#: Two pages can't tell a template from an article published twice.
+FEWEST_PAGES = 3
 #: Parts into which each host's pages are dealt when they meet its template, for hosts with most of the pages.
 SALTS = 64
 
 
-def is_aside(name: str, attributes: str, within_article: bool) -> bool:
+def read_attributes(attributes: str) -> dict[str, str]:
+    """Values by name in lower case; of a repeated name, the first counts."""
+    if not attributes.strip():
+        return {}
+    return {key.lower(): value.strip("\"'").lower() for key, value in reversed(ATTRIBUTE.findall(attributes))}
+
+
+def is_aside(name: str, values: dict[str, str], within_article: bool) -> bool:
     """Whether an element holds something other than the page's main text."""
     if name in ASIDE_ELEMENTS or name == "header" and not within_article:
         return True
-    if not attributes.strip():
-        return False
-    values = {key.lower(): value.strip("\"'").lower() for key, value in reversed(ATTRIBUTE.findall(attributes))}
     if "hidden" in values:
         return True
     if name in ("html", "body", "main", "article"):
@@ -70,7 +76,7 @@ def marks_aside(words: list[str], within_article: bool) -> bool:
 
 
 def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:
-    """How often each element path of the main text occurs, and its blocks of text as (path, text).
+    """How often each element path of the main text occurs, alone and with each class, and its blocks of text as (path, text).
 
     If the page has an article or main element, only text within one is main text. White space in
     a block, line breaks included, becomes one space; character references are decoded.
@@ -122,10 +128,11 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:
         _, path, aside, in_article = open_elements[-1]
         inside = in_article or name in ("article", "main")
         path = f"{path}/{name}" if name in BLOCKS else path
-        aside = aside or is_aside(name, attributes, in_article)
+        values = read_attributes(attributes)
+        aside = aside or is_aside(name, values, in_article)
         open_elements.append((name, path, aside, inside and not aside))
         if not aside and name in BLOCKS:
-            paths[path] += 1
+            paths.update([path, *(f"{path}.{word}" for word in set(values.get("class", "").split()))])
     close_block()
     if any(in_article for *_, in_article in blocks):
         blocks = [block for block in blocks if block[2]]
@@ -144,32 +151,40 @@ def host_column() -> F.Column:
 def template_texts(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """host and texts: keys of the text blocks that belong to the host's template.
 
-    Such a block is in one equivalence class with the page itself or with an element path of the main
-    text, and that class is on at least ``least_pages`` different pages and half of the host's pages.
+    Such a block is in one equivalence class with the page itself or with an element of the main text.
+    That class must be on a third of the host's different pages, but on no fewer than ``FEWEST_PAGES`` and
+    no more than ``least_pages`` need be. Unless it is on ``least_pages`` and half of the host's pages, its
+    texts must also make up less than half of what its pages say, or they are copies of one article.
     """
-    def tokens(batches):
+    def read(batches):
         for batch in batches:
             rows = []
             for host, page in rows_of([batch], "host", "html"):
                 paths, blocks = read_page(page)
-                same_page = key_of(page or "")
-                rows.append((host, 0, 0, 1, same_page))
-                rows += [(host, key_of(path), 0, n, same_page) for path, n in paths.items()]
-                rows += [(host, key_of(path), key_of(path, text), n, same_page) for (path, text), n in Counter(blocks).items()]
+                same_page, size = key_of(page or ""), sum(len(text) for _, text in blocks)
+                rows.append((host, 0, 0, 1, same_page, size))
+                rows += [(host, key_of(path), 0, n, same_page, size) for path, n in paths.items()]
+                rows += [(host, key_of(path), key_of(path, text), n, same_page, n * len(text))
+                         for (path, text), n in Counter(blocks).items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows, strict=True), (pa.string(), *[pa.int64()] * 4), strict=True)], ["host", "path", "text", "n", "page"])
+                zip(*rows, strict=True), (pa.string(), *[pa.int64()] * 5), strict=True)], ["host", "path", "text", "n", "page", "size"])
 
     found = pages.select(host_column().alias("host"), "html").mapInArrow(
-        tokens, "host string, path long, text long, n long, page long")
+        read, "host string, path long, text long, n long, page long, size long")
     vector = F.struct(F.bit_xor(F.xxhash64("page", "n")), F.sum("n"), F.count("*")).alias("vector")
-    classes = found.groupBy("host", "path", "text").agg(
-        vector, F.count("*").alias("pages"), F.approx_count_distinct("page").alias("different"))
-    structure = classes.where("text = 0")
-    hosts = structure.where("path = 0").select("host", F.col("pages").alias("all_pages"))
-    wide = structure.join(hosts, "host").where((F.col("different") >= least_pages) & (2 * F.col("pages") >= F.col("all_pages")))
-    texts = classes.where("text <> 0").where(F.col("pages") >= least_pages)
-    return texts.join(wide.select("host", "vector").distinct(), ["host", "vector"]).groupBy("host").agg(
-        F.collect_set("text").alias("texts"))
+    tokens = found.groupBy("host", "path", "text").agg(
+        vector, F.count("*").alias("pages"), F.approx_count_distinct("page").alias("different"), F.sum("size").alias("size"))
+    of_text = lambda name: F.when(F.col("text") != 0, F.col(name))
+    layouts = tokens.where(F.col("pages") >= FEWEST_PAGES).groupBy("host", "vector").agg(
+        F.max("pages").alias("pages"), F.max("different").alias("different"), F.collect_set(of_text("text")).alias("texts"),
+        F.sum(of_text("size")).alias("size"), F.max(F.when(F.col("text") == 0, F.col("size"))).alias("page_size")).where("page_size IS NOT NULL")
+    hosts = layouts.groupBy("host").agg(
+        F.max("pages").alias("all_pages"), F.max("different").alias("all_different"), F.collect_list(F.when(
+            F.size("texts") > 0, F.struct("pages", "different", "texts", "size", "page_size"))).alias("layouts"))
+    needed = F.least(F.lit(least_pages), F.greatest(F.lit(FEWEST_PAGES), F.ceil(F.col("all_different") / 3)))
+    valid = F.filter("layouts", lambda found: (found["different"] >= needed) & (
+        (found["different"] >= least_pages) & (2 * found["pages"] >= F.col("all_pages")) | (2 * found["size"] < found["page_size"])))
+    return hosts.select("host", F.flatten(valid["texts"]).alias("texts"))
 
 
 def extract_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:

@@ -215,6 +215,17 @@ def test_near_copies_equal_all_pairs(spark, docs, empty):
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(298)]
     assert simhash.fingerprint(" ".join(words).upper(), 3, 42) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 298)
     group = list(range(len(texts)))
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    # Made-up pages: three layouts told apart by structure or class, a host of four pages, and one article published five times.
+    layouts = ["<div><ul><li>{}</ul></div>", "<section><p>{}</section>", "<div class=third><p>{}</div>"]
+    rows = [(i, "http://big.example.com/", layouts[i % 3].format(f"Menu {i % 3}") + f"<div><p>Story number {i}</div>") for i in range(36)]
+    rows += [(i, "http://small.example.com/", f"<p>Our menu</p><h1>Story number {i}</h1>") for i in range(40, 44)]
+    rows += [(i, "http://copies.example.com/", f"<p>One long article, published again and again</p><h1>Part {i}</h1>") for i in range(50, 55)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Story number {i}" for i in [*range(36), *range(40, 44)])
+    assert all(found[i] == f"One long article, published again and again\nPart {i}" for i in range(50, 55))
+
+
     for a, b in combinations(range(len(texts)), 2):
         if (prints[a] ^ prints[b]).bit_count() <= 2:
             low, high = sorted((group[a], group[b]))
