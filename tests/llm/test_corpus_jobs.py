@@ -262,7 +262,17 @@ def test_pipeline_stages_take_documents_without_ids_and_repeated_rows(spark, sma
     good, single = (stage(spark, documents, small_dir).count() for stage in (
         corpus_pipeline.keep_good_quality, corpus_pipeline.keep_one_of_near_copies))
     assert corpus_pipeline.keep_good_quality(spark, odd, small_dir).count() == 2 * good
-    assert corpus_pipeline.keep_one_of_near_copies(spark, odd, small_dir).count() == single + documents.count()
+    assert corpus_pipeline.keep_one_of_near_copies(spark, odd, small_dir).count() == single
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    import corpus_pipeline
+
+    # Made-up texts: one id repeats, one names two texts, and two copies have no id.
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (2, "quite another text"), (None, "nobody named this"), (None, "nobody named this")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter({rows[0]: 1, rows[3]: 1, rows[4]: 1})
 
 
 def test_every_job_takes_rows_without_ids(spark, scratch):
