@@ -19,6 +19,8 @@ STOP_WORDS = """the of and to in is that for it with as was on be by this are fr
 le la les de des et du un une est que qui dans en pour pas au sur avec par
 der die das und den von zu mit sich ist nicht ein eine im auf
 el los las que y del se por con una su para es al lo""".split()
+#: Language codes, with or without a region, of texts that need stop words.
+STOP_WORD_LANGUAGES = r"^(en|fr|de|es)([-_]|$)"
 
 
 #: name, measure, what it is divided by, least and most allowed.
@@ -89,15 +91,19 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.withColumns({name: value.cast("long") for name, value in columns.items()}).drop("_words", "_lines")
 
 
-def passes(thresholds: list[tuple]) -> Column:
-    """True if every ratio of the table lies within its bounds; a ratio to zero counts as zero."""
+def passes(thresholds: list[tuple], has_stop_words: Column) -> Column:
+    """True if every ratio of the table lies within its bounds; a ratio to zero counts as zero.
+
+    Bounds on stop words hold only where ``has_stop_words`` is true.
+    """
     verdict = F.lit(True)
     for _, name, divisor, least, most in thresholds:
         value = F.coalesce(F.try_divide(F.col(name), F.col(divisor)), F.lit(0.0)) if divisor else F.col(name)
+        free = ~has_stop_words if name == "n_stop_words" else F.lit(False)
         if least is not None:
-            verdict &= value >= least
+            verdict &= free | (value >= least)
         if most is not None:
-            verdict &= value <= most
+            verdict &= free | (value <= most)
     return verdict
 
 
@@ -105,7 +111,10 @@ def judge_quality(docs: DataFrame, thresholds: list[tuple] = THRESHOLDS) -> Data
     """The documents with their measures, base_failed (too short or mostly repeated) and kept.
 
     ``docs`` needs text; columns of its own with a measure's name are replaced. Every row is
-    judged alone, so repeated rows get the same verdict. Null and empty texts are not kept.
+    judged alone, so repeated rows get the same verdict. Null and empty texts are not kept. Stop words
+    are asked only of texts whose column ``lang`` names a language that the list of them covers.
     """
+    lang = F.lower(F.col("lang").cast("string")) if "lang" in docs.columns else F.lit("")
+    has_stop_words = F.coalesce(lang.rlike(STOP_WORD_LANGUAGES), F.lit(False))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measure(docs).withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & passes(thresholds))
+    return measure(docs).withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & passes(thresholds, has_stop_words))

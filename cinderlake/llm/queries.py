@@ -72,7 +72,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return judge_quality(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return judge_quality(table(spark, data_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

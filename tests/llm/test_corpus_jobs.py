@@ -173,6 +173,17 @@ def test_pages_lose_what_their_host_repeats_and_what_stands_aside(spark):
             (22, "http://one.example.com", page(22)), (23, "http://one.example.com", "plain < text")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Story 3\nFish & chips 3"
+def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
+    polish = """Wczoraj rano poszliśmy nad rzekę, gdzie mgła jeszcze leżała między drzewami. Stary rybak opowiadał dzieciom o wielkim
+    szczupaku, którego złowił przed laty. Potem zaczął padać deszcz, więc schowaliśmy się pod mostem i czekaliśmy na słońce. Wieczorem
+    babcia ugotowała gorącą zupę grzybową, a dziadek rozpalił ogień w kominku. Wszyscy byli zmęczeni, lecz bardzo szczęśliwi, ponieważ
+    taki dzień zdarza się rzadko, szczególnie późną jesienią."""
+    rows = [(i, polish, lang) for i, lang in enumerate(["pl", None, "en", "de-AT", "est"])]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.kept for r in judged.collect()} == {0: True, 1: True, 2: False, 3: False, 4: True}
+    assert judged.drop("lang").count() == 5 and quality.judge_quality(judged.select("text")).where("kept").count() == 5
+
+
     assert found[22] == "Story 22\nOur site & you\nFish & chips 22"
     assert (found[20], found[21], found[23]) == ("", "", "plain < text")
 
