@@ -33,7 +33,7 @@ TURNS = "array<struct<role: string, text: string>>"
 
 
 def describe(lines: list[str]) -> tuple[np.ndarray, list[str]]:
-    """Feature numbers of each line, and the lines without known speaker markers."""
+    """Feature numbers of each line, and its text as the first of a turn: without a known speaker marker."""
     features, texts, after_gap = [], [], 0
     for line in lines:
         found = MARKER.match(line)
@@ -106,19 +106,21 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """The transcript's id, its turns (role, text), and ``chat``, the turns in canonical form.
 
     ``transcripts`` needs id and text; other columns are ignored. Null, empty and blank texts have no
-    turns and an empty chat. Repeated rows stay. Speaker markers of known roles are removed.
+    turns and an empty chat. Repeated rows stay. Speaker markers of known roles are removed
+    where they open a turn; a line within a turn stays as it is.
     """
     def parse(batches):
         turn = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
             found = []
             for text in batch["text"].to_pylist():
-                features, lines = describe(text.split("\n") if text and text.strip() else [])
+                lines = text.split("\n") if text and text.strip() else []
+                features, openings = describe(lines)
                 turns: list[tuple[str, list[str]]] = []
-                for state, line in zip(model.states(features), lines, strict=True):
-                    if state % 2 == 0 or not turns:
+                for state, line, opening in zip(model.states(features), lines, openings, strict=True):
+                    if opens := state % 2 == 0 or not turns:
                         turns.append((ROLES[state // 2], []))
-                    turns[-1][1].append(line)
+                    turns[-1][1].append(opening if opens else line)
                 found.append([{"role": role, "text": "\n".join(part).strip()} for role, part in turns])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, turn)], ["id", "turns"])
 

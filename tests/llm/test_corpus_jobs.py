@@ -149,6 +149,16 @@ def test_roles_of_unmarked_turns_are_recovered(spark):
     assert [(parsed[i].turns, parsed[i].chat) for i in (30, 31)] == [([], "")] * 2
 
 
+def test_lines_within_a_turn_keep_what_looks_like_a_speaker(spark):
+    # Made-up chats: every answer holds a line of code and a result that begin like speaker markers.
+    lines = [("User: what is it?", "user", True), ("Assistant: Let me see.", "assistant", True), ("a: int", "assistant", False),
+             ("Answer: 42", "assistant", False)] * 3
+    rows = [(i, "\n".join(line for line, _, _ in lines), lines) for i in range(10)]
+    made = spark.createDataFrame(rows, "id int, text string, lines array<struct<line: string, role: string, opens: boolean>>")
+    for row in parse_transcripts(made, train_roles(made)).collect():
+        assert [tuple(t) for t in row.turns] == [("user", "what is it?"), ("assistant", "Let me see.\na: int\nAnswer: 42")] * 3
+
+
 def test_quality_measures_equal_a_plain_count(docs, empty):
     for row in quality.judge_quality(docs).collect():
         text = TEXTS[row.doc_id] or ""
@@ -163,16 +173,6 @@ def test_quality_measures_equal_a_plain_count(docs, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
-def test_pages_lose_what_their_host_repeats_and_what_stands_aside(spark):
-    def page(i):
-        return (f"<html><head><title>t</title></head><body><nav><a>Menu {i}</a></nav><article><h1>Story {i}</h1><p>Our site &amp; you</p>"
-                f"<div class='cookie-notice'>Accept {i}</div><p>Fish &amp;\n chips <b>{i}<br></p><script>x</script></article>"
-                f"<div class=comments><p>First!</p></div><footer>{i}</footer>")
-
-    rows = [(i, "http://News.example.com/a?b", page(i)) for i in range(12)] + [(20, None, None), (21, "http://x.example.com", ""),
-            (22, "http://one.example.com", page(22)), (23, "http://one.example.com", "plain < text")]
-    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Story 3\nFish & chips 3"
 def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
     polish = """Wczoraj rano poszliśmy nad rzekę, gdzie mgła jeszcze leżała między drzewami. Stary rybak opowiadał dzieciom o wielkim
     szczupaku, którego złowił przed laty. Potem zaczął padać deszcz, więc schowaliśmy się pod mostem i czekaliśmy na słońce. Wieczorem
@@ -184,6 +184,16 @@ def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
     assert judged.drop("lang").count() == 5 and quality.judge_quality(judged.select("text")).where("kept").count() == 5
 
 
+def test_pages_lose_what_their_host_repeats_and_what_stands_aside(spark):
+    def page(i):
+        return (f"<html><head><title>t</title></head><body><nav><a>Menu {i}</a></nav><article><h1>Story {i}</h1><p>Our site &amp; you</p>"
+                f"<div class='cookie-notice'>Accept {i}</div><p>Fish &amp;\n chips <b>{i}<br></p><script>x</script></article>"
+                f"<div class=comments><p>First!</p></div><footer>{i}</footer>")
+
+    rows = [(i, "http://News.example.com/a?b", page(i)) for i in range(12)] + [(20, None, None), (21, "http://x.example.com", ""),
+            (22, "http://one.example.com", page(22)), (23, "http://one.example.com", "plain < text")]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story 3\nFish & chips 3"
     assert found[22] == "Story 22\nOur site & you\nFish & chips 22"
     assert (found[20], found[21], found[23]) == ("", "", "plain < text")
 
@@ -205,6 +215,17 @@ def test_text_around_a_side_element_stays(page, texts):
     assert [text for _, text in html_text.read_page(page)[1]] == texts
 
 
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    # Made-up pages: three layouts told apart by structure or class, a host of four pages, and one article published five times.
+    layouts = ["<div><ul><li>{}</ul></div>", "<section><p>{}</section>", "<div class=third><p>{}</div>"]
+    rows = [(i, "http://big.example.com/", layouts[i % 3].format(f"Menu {i % 3}") + f"<div><p>Story number {i}</div>") for i in range(36)]
+    rows += [(i, "http://small.example.com/", f"<p>Our menu</p><h1>Story number {i}</h1>") for i in range(40, 44)]
+    rows += [(i, "http://copies.example.com/", f"<p>One long article, published again and again</p><h1>Part {i}</h1>") for i in range(50, 55)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Story number {i}" for i in [*range(36), *range(40, 44)])
+    assert all(found[i] == f"One long article, published again and again\nPart {i}" for i in range(50, 55))
+
+
 def test_byte_bpe_round_trip(spark, docs, empty, scratch):
     docs.write.parquet(f"{scratch}/docs")
     encoding = byte_bpe.load_encoding(RANKS)
@@ -226,17 +247,6 @@ def test_near_copies_equal_all_pairs(spark, docs, empty):
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(298)]
     assert simhash.fingerprint(" ".join(words).upper(), 3, 42) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 298)
     group = list(range(len(texts)))
-def test_each_layout_of_a_host_has_its_own_template(spark):
-    # Made-up pages: three layouts told apart by structure or class, a host of four pages, and one article published five times.
-    layouts = ["<div><ul><li>{}</ul></div>", "<section><p>{}</section>", "<div class=third><p>{}</div>"]
-    rows = [(i, "http://big.example.com/", layouts[i % 3].format(f"Menu {i % 3}") + f"<div><p>Story number {i}</div>") for i in range(36)]
-    rows += [(i, "http://small.example.com/", f"<p>Our menu</p><h1>Story number {i}</h1>") for i in range(40, 44)]
-    rows += [(i, "http://copies.example.com/", f"<p>One long article, published again and again</p><h1>Part {i}</h1>") for i in range(50, 55)]
-    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert all(found[i] == f"Story number {i}" for i in [*range(36), *range(40, 44)])
-    assert all(found[i] == f"One long article, published again and again\nPart {i}" for i in range(50, 55))
-
-
     for a, b in combinations(range(len(texts)), 2):
         if (prints[a] ^ prints[b]).bit_count() <= 2:
             low, high = sorted((group[a], group[b]))
