@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from cinderlake.llm.byte_bpe import decode_ids, encode_texts
 from cinderlake.llm.encoding import tokenizer_file
 from cinderlake.llm.html_text import extract_text
+from cinderlake.llm.jaccard_join import group_similar
 from cinderlake.llm.packing import pack_documents
 from cinderlake.llm.quality import judge_quality
 from cinderlake.llm.simhash import group_near_copies
+from cinderlake.llm.source_audit import audit_sources
 from cinderlake.llm.token_counts import count_tokens
 from cinderlake.llm.token_files import read_token_files, write_token_files
 from cinderlake.llm.toxicity import score_toxicity, train_toxicity
@@ -92,3 +94,13 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-copy group of every document."""
     groups = group_near_copies(table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source lies from the others of its language, and which terms set it apart."""
+    return audit_sources(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their 5-word sequences."""
+    return group_similar(table(spark, data_dir, "documents"))
