@@ -24,12 +24,14 @@ from cinderlake.operators.graph import connected_components
 from cinderlake.session import work_dir
 
 #: Documents in one block of the matrix.
-BLOCK = 8
+BLOCK = 4
 #: Bytes that the documents of one group may take in a task; larger groups are compared in parts.
 GROUP_BYTES = 1 << 25
 #: N-grams found this often in one block of texts are counted over all documents, and so many of
 #: the most frequent are known to every task. They only decide the order in which n-grams are taken.
 OFTEN, MOST_KNOWN = 4, 1 << 18
+#: Slots of the table that tells which documents are in clusters, and slots in one of its rows.
+SLOTS, ROW_SLOTS = 1 << 26, 1 << 15
 SETS = "doc_id long, n_shingles long, key long, rarest binary, bits binary"
 
 
@@ -211,9 +213,30 @@ def likely_links(sets: DataFrame, percent: int) -> DataFrame:
     return gathered.select("band", "members").mapInArrow(lambda batches: (links_of(b, pairs_of) for b in batches), "a long, b long")
 
 
+def only_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of all documents whose id is wanted, and of few others, without a shuffle.
+
+    A table of one bit for each of SLOTS hashes goes to every task, so its size never grows.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    rows = wanted.groupBy(F.floor(slot / ROW_SLOTS).alias("row")).agg(F.bitmap_construct_agg(slot % ROW_SLOTS).alias("bits")).collect()
+    table = np.zeros((SLOTS // ROW_SLOTS, ROW_SLOTS // 8), np.uint8)
+    for row in rows:
+        table[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    table = docs.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    def kept(batches):
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            yield batch.select(["doc_id", "text"]).filter(pa.array((table.value[slots >> 3] >> (slots & 7) & 1).astype(bool)))
+
+    found = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", slot.alias("slot"))
+    return found.mapInArrow(kept, "doc_id long, text string")
+
+
 def similar_within(clusters: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links a, b between keys that join exactly the sets that are similar, found inside each cluster."""
-    wanted = sets.select("key", "doc_id").join(clusters, "key").groupBy("key", "cluster").agg(F.min("doc_id").alias("doc_id"))
+    wanted = sets.select("key", "doc_id").join(clusters, "key").groupBy("key", "cluster").agg(F.min("doc_id").alias("doc_id")).checkpoint()
 
     def grams(batches):
         for batch in slices(batches):
@@ -223,7 +246,7 @@ def similar_within(clusters: DataFrame, docs: DataFrame, sets: DataFrame, words:
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("cluster"), pa.array(values, pa.binary())],
                                              ["key", "cluster", "grams"]).filter(same)
 
-    members = docs.select("doc_id", "text").join(wanted, "doc_id").select("key", "cluster", "text").mapInArrow(
+    members = only_wanted(docs, wanted).join(wanted, "doc_id").select("key", "cluster", "text").mapInArrow(
         grams, "key long, cluster long, grams binary").dropDuplicates(["key"])
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"), F.max(F.octet_length("grams")).alias("longest"))
     most = F.greatest(F.lit(4 * GROUP_BYTES) / F.col("longest"), F.lit(2 * BLOCK))
