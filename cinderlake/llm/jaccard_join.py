@@ -26,7 +26,7 @@ from cinderlake.session import work_dir
 #: Documents in one block of the matrix.
 BLOCK = 4
 #: Bytes that the documents of one group may take in a task; larger groups are compared in parts.
-GROUP_BYTES = 1 << 25
+GROUP_BYTES = 1 << 22
 #: N-grams found this often in one block of texts are counted over all documents, and so many of
 #: the most frequent are known to every task. They only decide the order in which n-grams are taken.
 OFTEN, MOST_KNOWN = 4, 1 << 18
@@ -180,6 +180,27 @@ class TokenGroupMatrix:
         return others[shared * (100 + self.percent) >= self.percent * (size + self.sizes[others])]
 
 
+class Overlaps:
+    """Compares one set of n-grams with many others at once."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.sets, self.sizes, self.percent = sets, np.array([len(s) for s in sets]), percent
+        self.load(np.arange(len(sets)))
+
+    def load(self, rows: np.ndarray) -> None:
+        self.loaded, self.grams = rows, np.concatenate([self.sets[row] for row in rows.tolist()])
+        self.starts = np.cumsum(self.sizes[rows]) - self.sizes[rows]
+
+    def near(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that are similar to this set; later calls ask for no further ones."""
+        if 2 * len(others) <= len(self.loaded):
+            self.load(others)
+        mine = self.sets[one]
+        at = np.minimum(np.searchsorted(mine, self.grams), len(mine) - 1)
+        shared = np.add.reduceat(mine[at] == self.grams, self.starts, dtype=np.int64)[np.searchsorted(self.loaded, others)]
+        return others[100 * shared >= self.percent * (len(mine) + self.sizes[others] - shared)]
+
+
 def links_of(batch: pa.RecordBatch, pairs_of: Callable) -> pa.RecordBatch:
     """a and b, the keys of the pairs that ``pairs_of`` finds in each row's members."""
     found = [(keys[a], keys[b]) for row in range(batch.num_rows)
@@ -249,23 +270,14 @@ def similar_within(clusters: DataFrame, docs: DataFrame, sets: DataFrame, words:
     members = only_wanted(docs, wanted).join(wanted, "doc_id").select("key", "cluster", "text").mapInArrow(
         grams, "key long, cluster long, grams binary").dropDuplicates(["key"])
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"), F.max(F.octet_length("grams")).alias("longest"))
-    most = F.greatest(F.lit(4 * GROUP_BYTES) / F.col("longest"), F.lit(2 * BLOCK))
+    most = F.greatest(F.lit(GROUP_BYTES) / F.col("longest"), F.lit(2 * BLOCK))
     gathered = in_parts(members.join(sizes, "cluster"), "cluster", F.col("size"), most).groupBy("cluster", "meeting").agg(
         F.collect_list(F.struct("key", "grams")).alias("members"))
 
     def pairs_of(row):
         members = row.column("members").flatten()
-        sets = [np.frombuffer(g, np.uint64) for g in column_of(members, "grams")]
-        sizes = np.array([len(s) for s in sets])
-        everything, ends = np.concatenate(sets), np.cumsum(sizes)
-
-        def near(one, others):
-            mine = sets[one]
-            at = np.minimum(np.searchsorted(mine, everything), len(mine) - 1)
-            shared = np.add.reduceat(mine[at] == everything, ends - sizes, dtype=np.int64)[others]
-            return others[100 * shared >= percent * (len(mine) + sizes[others] - shared)]
-
-        return column_of(members, "key"), chains(len(sets), near)
+        overlaps = Overlaps([np.frombuffer(grams, np.uint64) for grams in column_of(members, "grams")], percent)
+        return column_of(members, "key"), chains(len(members), overlaps.near)
 
     return gathered.select("members").mapInArrow(lambda batches: (links_of(b, pairs_of) for b in batches), "a long, b long")
 
