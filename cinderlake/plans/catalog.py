@@ -1,4 +1,5 @@
-"""The cleaned tables of one data folder, each built lazily from the raw inputs.
+"""The cleaned tables of one data folder, each built lazily from the raw inputs, or read where
+the folder holds them already cleaned (see plans.stored).
 
 Every attribute returns a fresh lazy DataFrame; nothing is cached or collected, so
 Catalyst sees each report as one plan from the raw scans and prunes columns and
@@ -10,30 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderlake.functions.datetime import in_years
 from cinderlake.operators import census, cleaning, spatial
+from cinderlake.sources.parts import PartedTable
 from cinderlake.sources.tables import RawTables
 
 
 class FireData:
-    """Cleaned fire-safety tables derived from the raw tables under ``data_dir``."""
+    """Cleaned fire-safety tables under ``data_dir``: stored ones, or else derived from the raw tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
+        self.data_dir = data_dir.rstrip("/")
         self.raw = RawTables(spark, data_dir)
 
+    def stored(self, name: str) -> PartedTable | None:
+        table = PartedTable(self.spark, f"{self.data_dir}/{name}")
+        return table if table.exists() else None
+
     @property
     def fires(self) -> DataFrame:
         """fire_incident: one row per complete fire record."""
+        if table := self.stored("fire_incident"):
+            return table.read()
         return cleaning.clean_incidents(self.raw.fire_dispatch)
 
+    def fires_in(self, first: int, last: int) -> DataFrame:
+        """Fires whose incident time falls in years ``first`` to ``last``; a stored table reads only those years."""
+        table = self.stored("fire_incident")
+        fires = table.read(F.col("incident_year").between(first, last)) if table else self.fires
+        return fires.filter(in_years(F.col("incident_datetime"), first, last))
+
     @property
     def weather(self) -> DataFrame:
         """weather: well-formed, complete hourly readings."""
+        if table := self.stored("weather"):
+            return table.read()
         return cleaning.clean_weather(self.raw.weather_hourly)
 
     @property
     def inspections(self) -> DataFrame:
         """inspection: cleaned fire-prevention inspections."""
+        if table := self.stored("inspection"):
+            return table.read()
         return cleaning.clean_inspections(self.raw.inspection_raw)
 
     @property
@@ -44,6 +64,8 @@ class FireData:
     @property
     def hydrants(self) -> DataFrame:
         """hydrants: cleaned hydrants placed in a ZIP area, canonical borough names."""
+        if table := self.stored("hydrants"):
+            return table.read()
         placed = spatial.assign_zip(self.clean_hydrants, self.raw.zip_areas)
         return placed.select(cleaning.canonical_hydrant_borough(F.col("borough")).alias("borough"),
                              "zipcode", "lon", "lat")
@@ -63,11 +85,15 @@ class FireData:
     @property
     def census(self) -> DataFrame:
         """census: one row per (year, zipcode) with income and population."""
+        if table := self.stored("census"):
+            return table.read()
         return census.combine_census(self.raw.census_files)
 
     @property
     def decennial(self) -> DataFrame:
         """decennial: 2020 population and housing units per ZIP."""
+        if table := self.stored("decennial"):
+            return table.read()
         return census.combine_decennial(self.raw.census_files)
 
 

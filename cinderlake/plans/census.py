@@ -51,7 +51,7 @@ def housing_and_fires(spark: SparkSession, data_dir: str, first: int = FIRST_YEA
     data = FireData(spark, data_dir)
     people = data.decennial.groupBy("borough").agg(
         F.sum("population").alias("total_pop"), F.sum("housing_units").alias("total_housing"))
-    return people.join(period_counts(data.fires, first, last), "borough", "inner").select(
+    return people.join(period_counts(data.fires_in(first, last), first, last), "borough", "inner").select(
         "borough", "total_pop", "total_housing", "total_incident", "housing_fire_incidents")
 
 
@@ -64,7 +64,7 @@ def income_and_fires(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR
     cols = ops.MEAN_COLUMNS + ops.MEDIAN_COLUMNS
     income = data.census.groupBy("borough").agg(
         *[(F.sum(c) / years_in_panel).alias(c) for c in cols])
-    fires = period_counts(data.fires, first, last).select("borough", "total_incident")
+    fires = period_counts(data.fires_in(first, last), first, last).select("borough", "total_incident")
     return income.join(fires, "borough", "inner").select("borough", *cols, "total_incident")
 
 
@@ -77,7 +77,7 @@ def weighted_income_and_fires(spark: SparkSession, data_dir: str, first: int = F
     income = data.census.groupBy("borough").agg(
         F.when(weight != 0, F.sum(F.col("mean_income") * F.col("tot_pop")) / weight).alias("mean_income"),
         F.avg("median_income").alias("median_income"))
-    fires = period_counts(data.fires, first, last).select("borough", "total_incident")
+    fires = period_counts(data.fires_in(first, last), first, last).select("borough", "total_incident")
     return income.join(fires, "borough", "inner").select("borough", "mean_income", "median_income",
                                                          "total_incident")
 
@@ -99,7 +99,7 @@ def fires_per_capita_by_zip_year(spark: SparkSession, data_dir: str, first: int
     """Fires per 1,000 residents for every census ZIP and year of the period."""
     data = FireData(spark, data_dir)
     census = data.census.filter(F.col("year").between(first, last)).select("year", "zipcode", "tot_pop")
-    fires = fires_per_zip_year(data.fires, first, last)
+    fires = fires_per_zip_year(data.fires_in(first, last), first, last)
     joined = census.join(fires, ["zipcode", "year"], "left")
     count = F.coalesce(F.col("fires"), F.lit(0))
     return joined.select(
@@ -133,7 +133,7 @@ def fires_per_housing_unit_by_zip(spark: SparkSession, data_dir: str, first: int
     """Fires in the period per 1,000 housing units for every decennial ZIP."""
     data = FireData(spark, data_dir)
     joined = data.decennial.select("zipcode", "housing_units").join(
-        fires_per_zip(data.fires, first, last), "zipcode", "left")
+        fires_per_zip(data.fires_in(first, last), first, last), "zipcode", "left")
     count = F.coalesce(F.col("fires"), F.lit(0))
     units = F.col("housing_units")
     return joined.select(
@@ -150,7 +150,7 @@ def income_fire_correlation_by_year(spark: SparkSession, data_dir: str, first: i
     """
     data = FireData(spark, data_dir)
     census = data.census.filter(F.col("year").between(first, last)).select("year", "zipcode", "mean_income")
-    joined = census.join(fires_per_zip_year(data.fires, first, last), ["zipcode", "year"], "left")
+    joined = census.join(fires_per_zip_year(data.fires_in(first, last), first, last), ["zipcode", "year"], "left")
     used = F.col("mean_income") > 0
     x = F.when(used, F.col("mean_income"))
     y = F.when(used, F.coalesce(F.col("fires"), F.lit(0)).cast("double"))

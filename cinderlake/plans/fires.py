@@ -15,7 +15,6 @@ from cinderlake.functions.places import zip_to_borough
 from cinderlake.operators.aggregate import count_by, exact_median, top_k_per_group
 from cinderlake.operators.cleaning import clean_incidents
 from cinderlake.plans.catalog import FireData
-from cinderlake.sources.sinks import write_table
 
 FIRST_YEAR, LAST_YEAR = 2011, 2020
 DWELLING_CLASSES = (
@@ -106,7 +105,7 @@ def period_counts(fires: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YE
 def incidents_in_period(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR,
                         last: int = LAST_YEAR) -> DataFrame:
     """Fires with a known ZIP per borough within years ``first`` to ``last``."""
-    return period_counts(_fires(spark, data_dir), first, last).select("borough", "total_incident")
+    return period_counts(FireData(spark, data_dir).fires_in(first, last), first, last).select("borough", "total_incident")
 
 
 def response_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +209,6 @@ def latest_fire_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(clean_incidents(FireData(spark, data_dir).raw.fire_dispatch, keep_id=True))
 
 
-def merge_fire_incidents(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Merge the cleaned fires into the stored table at path ``table``, which must exist."""
-    new = latest_fire_incidents(spark, data_dir)
-    write_table(latest_versions(spark.read.parquet(table).unionByName(new)), table)
-
-
 def response_time_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borough and hour of day: fires, mean and exact median response time.
 

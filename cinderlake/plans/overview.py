@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinderlake.functions.datetime import in_years
 from cinderlake.functions.places import BOROUGHS, zip_to_borough
 from cinderlake.operators.aggregate import count_by
 from cinderlake.plans.catalog import FireData
@@ -23,7 +22,7 @@ def zip_fire_safety_profile(spark: SparkSession, data_dir: str, first: int = FIR
     inspections = count_by(data.inspections.filter(F.col("zipcode").isNotNull()), ["zipcode"], "inspections")
     income = data.census.groupBy("zipcode").agg(F.avg("mean_income").alias("avg_mean_income"))
     people = data.decennial.select("zipcode", "population", "housing_units")
-    joined = (zips.join(fires_per_zip(data.fires, first, last), "zipcode", "left")
+    joined = (zips.join(fires_per_zip(data.fires_in(first, last), first, last), "zipcode", "left")
               .join(hydrants, "zipcode", "left").join(inspections, "zipcode", "left")
               .join(people, "zipcode", "left").join(income, "zipcode", "left"))
     fires = F.coalesce(F.col("fires"), F.lit(0))
@@ -46,7 +45,7 @@ def borough_year_overview(spark: SparkSession, data_dir: str, first: int = FIRST
         F.element_at(F.array(*[F.lit(b) for b in BOROUGHS]), (F.col("id") / n_years).cast("int") + 1)
         .alias("borough"),
         (F.lit(first) + F.col("id") % n_years).cast("int").alias("year"))
-    fires = (data.fires.filter(in_years(F.col("incident_datetime"), first, last))
+    fires = (data.fires_in(first, last)
              .groupBy("borough", F.year("incident_datetime").alias("year"))
              .agg(F.count(F.lit(1)).alias("fires"), F.avg("response_time_seconds").alias("avg_response_seconds")))
     inspections = count_by(data.inspections, ["borough", "year"], "inspections")
@@ -87,7 +86,7 @@ def inspection_recency_by_zip(spark: SparkSession, data_dir: str, first: int = F
     # per inspected ZIP, so the single window partition stays as small as the list of ZIPs.
     latest = latest.withColumn("_newest", F.max("last_inspection").over(Window.partitionBy()))
     joined = (zips.join(latest, "zipcode", "left")
-              .join(fires_per_zip(data.fires, first, last), "zipcode", "left"))
+              .join(fires_per_zip(data.fires_in(first, last), first, last), "zipcode", "left"))
     return joined.select(
         "zipcode", "last_inspection", F.coalesce(F.col("inspections"), F.lit(0)).alias("inspections"),
         F.datediff(F.col("_newest"), F.col("last_inspection")).alias("days_since_inspection"),

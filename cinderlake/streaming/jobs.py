@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinderlake.operators.cleaning import clean_incidents, clean_inspections
+from cinderlake.plans.stored import fire_totals, merge_versions
 from cinderlake.session import work_dir
+from cinderlake.sources.parts import PartedTable
 from cinderlake.sources.tables import table_path
 
 
@@ -97,6 +99,19 @@ def inspection_status_counts(inspection_stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("inspection_count"))
 
 
+def start_corrected_incidents(spark: SparkSession, source: str, table: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge dispatch records as they arrive into a stored table of incidents in their latest versions.
+
+    The table is the state: a batch that runs again after a stop finds its versions there and changes nothing.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_versions(PartedTable(batch.sparkSession, table), clean_incidents(batch, keep_id=True))
+
+    writer = read_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now=True, once=False).start()
+
+
 def _run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's table and progress. Naming the same folder again resumes that run."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
@@ -128,6 +143,13 @@ def stream_inspection_status_counts(spark: SparkSession, data_dir: str, run: str
     return read_running_counts(spark, f"{run}/updates", ["borough", "year", "status"], "inspection_count")
 
 
+def stream_corrected_fire_totals(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Stream the whole dispatch table and return fires and engine time per borough and year, corrections applied."""
+    run = run or _run_folder(spark, "stream-corrected-fire-totals")
+    start_corrected_incidents(spark, table_path(data_dir, "fire_dispatch"), f"{run}/incidents", f"{run}/checkpoint").awaitTermination()
+    return fire_totals(PartedTable(spark, f"{run}/incidents").read())
+
+
 # DuckDB statements of the final results over the cleaned tables (see plans.catalog.standalone_sql):
 # a stream over the whole table must end where the batch job does.
 STREAM_CLEAN_INCIDENTS_SQL = "SELECT * FROM fire_incident"

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cinderlake.plans import census, fires, hydrants, inspections, overview, profiles
-from cinderlake.sources.sinks import write_table
+from cinderlake.operators.cleaning import clean_incidents
+from cinderlake.plans.catalog import FireData
+from cinderlake.plans.stored import merge_versions
+from cinderlake.sources.parts import PartedTable
 from cinderlake.sources.tables import FIRE_DISPATCH_COLUMNS, FIRE_DISPATCH_INT_COLUMNS, HYDRANT_COLUMNS, INSPECTION_COLUMNS
 
 DWELLING = "Private Dwelling Fire"
@@ -105,7 +108,7 @@ def test_merging_versions_again_changes_nothing(spark, city, tmp_path):
     expected = latest.collect()
     # All made-up fires share id 7 and close together; the greatest borough text wins.
     assert [(r.starfire_incident_id, r.borough) for r in expected] == [(7, "QUEENS")]
-    write_table(latest, f"{tmp_path}/fires")
-    for _ in range(2):
-        fires.merge_fire_incidents(spark, city, f"{tmp_path}/fires")
-        assert spark.read.parquet(f"{tmp_path}/fires").collect() == expected
+    table = PartedTable(spark, f"{tmp_path}/fires")
+    for _ in range(3):
+        merge_versions(table, clean_incidents(FireData(spark, city).raw.fire_dispatch, keep_id=True))
+        assert table.read().collect() == expected
