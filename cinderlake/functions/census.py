@@ -37,7 +37,12 @@ def integer_cell(text: Column, to: str = "int") -> Column:
     return F.when(F.coalesce(F.trim(text).rlike(r"^[+-]?[0-9]+\z"), F.lit(False)), text.try_cast(to))
 
 
+def share_cell(text: Column) -> Column:
+    """A percentage as an exact decimal; digits beyond the 21st decimal can't change a head count and are cut off."""
+    return F.regexp_replace(text, r"(\.[0-9]{21})[0-9]+", "$1").try_cast("decimal(27,21)")
+
+
 def share_to_count(share: Column, base: Column, scale: int = 100) -> Column:
     """Head count from a percentage share of a base, floor(share * base / scale), exact in decimal."""
-    product = F.floor(share.cast("decimal(20,6)") * base.cast("decimal(20,0)")).cast("long")
+    product = F.floor(share.cast("decimal(27,21)") * base.cast("decimal(10,0)")).cast("long")
     return F.call_function("div", product, F.lit(scale).cast("long"))

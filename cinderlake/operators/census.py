@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderlake.functions.census import (AGE_SEX_MARKERS, MEAN_INCOME_MARKERS, MEDIAN_INCOME_MARKERS,
-                                         MEDIAN_TOP_CODE, census_number, integer_cell, share_to_count,
-                                         zip_from_label)
+                                         MEDIAN_TOP_CODE, census_number, integer_cell, share_cell,
+                                         share_to_count, zip_from_label)
 from cinderlake.functions.places import zip_to_borough
 
 HEADER_TOKENS = ("GEO_ID", "Geography")
@@ -31,6 +31,7 @@ MEAN_MIN_FIELDS = (110, 159)
 MEDIAN_MIN_FIELDS = (110, 171)
 AGE_SEX_MIN_FIELDS = 218
 DECENNIAL_MIN_FIELDS = 3
+POPULATION_FILE, HOUSING_FILE = "Population2020.txt", "Housing2020.txt"
 
 
 def _field(i: int) -> Column:
@@ -103,9 +104,8 @@ def clean_age_sex(census_files: DataFrame) -> DataFrame:
 
     def cell(b: Column, offset: int, base: str) -> Column:
         text = F.get(F.col("fields"), b * 6 + offset)
-        share = text.try_cast("decimal(20,6)")
         return (F.when(text.isin(*AGE_SEX_MARKERS), F.lit(0).cast("bigint"))
-                .when(old, share_to_count(share, F.col(base)))
+                .when(old, share_to_count(share_cell(text), F.col(base)))
                 .otherwise(integer_cell(text, "bigint")))
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(AGE_BANDS - 1)), lambda b: F.struct(
@@ -137,8 +137,8 @@ def combine_census(census_files: DataFrame) -> DataFrame:
     return best.select("year", "zipcode", zip_to_borough(F.col("zipcode")).alias("borough"), *doubles, *ints)
 
 
-def combine_decennial(census_files: DataFrame, population_file: str = "Population2020.txt",
-                      housing_file: str = "Housing2020.txt") -> DataFrame:
+def combine_decennial(census_files: DataFrame, population_file: str = POPULATION_FILE,
+                      housing_file: str = HOUSING_FILE) -> DataFrame:
     """2020 population and housing units per ZIP with its borough, from one scan; a missing side is NULL."""
     lines = (census_files.filter(F.col("file_name").isin(population_file, housing_file))
              .filter(~F.coalesce(_field(0).isin(*HEADER_TOKENS), F.lit(False)))
@@ -151,6 +151,27 @@ def combine_decennial(census_files: DataFrame, population_file: str = "Populatio
         "zipcode", zip_to_borough(F.col("zipcode")).alias("borough"), "population", "housing_units")
 
 
+def describe_lines(lines: DataFrame) -> DataFrame:
+    """Per census file that the tables are built from, what became of its lines.
+
+    Each line counts as a header, too short for its file's layout, without a ZIP, or kept.
+    """
+    name, size = F.col("file_name"), F.size("fields")
+    year = F.regexp_extract(name, r"^(?:MeanIncome|MedianIncome|AgeGender)([0-9]{4})\.txt$", 1).try_cast("int")
+    yearly = year.between(FIRST_YEAR, LAST_YEAR)
+    least = (F.when(yearly & name.startswith("MeanIncome"), _by_layout(year, *map(F.lit, MEAN_MIN_FIELDS)))
+             .when(yearly & name.startswith("MedianIncome"), _by_layout(year, *map(F.lit, MEDIAN_MIN_FIELDS)))
+             .when(yearly, AGE_SEX_MIN_FIELDS).when(name.isin(POPULATION_FILE, HOUSING_FILE), DECENNIAL_MIN_FIELDS))
+    zipcode = zip_from_label(_field(1))
+    outcome = (F.when(F.coalesce(_field(0).isin(*HEADER_TOKENS), F.lit(False)), "headers").when(size < F.col("least"), "too_short")
+               .when(zipcode.isNull(), "without_zip").otherwise("kept"))
+    found = lines.withColumn("least", least).where("least IS NOT NULL").select("file_name", "line_no", zipcode.alias("zipcode"), outcome.alias("outcome"))
+    return found.groupBy("file_name").agg(
+        F.count("*").alias("lines"), *[F.count_if(F.col("outcome") == o).alias(o) for o in ("headers", "too_short", "without_zip", "kept")],
+        F.count_distinct(F.when(F.col("outcome") == "kept", F.col("zipcode"))).alias("zipcodes"),
+        F.min(F.when(F.col("outcome").isin("too_short", "without_zip"), F.col("line_no"))).alias("first_bad_line"))
+
+
 def income_extremes_by_year(mean: DataFrame) -> DataFrame:
     """Per year, the lowest and highest ZIP mean income and the ZIP of each.
 

@@ -169,18 +169,24 @@ def canonical_hydrant_borough(col):
     return decode(col, TITLE_TO_CANONICAL)
 
 
-def finalize_geocoded_hydrants(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Hydrants table from already geocoded text lines '<Borough>\\tPOINT (lon lat) <zip>'.
+def geocoded_fields(text: Column) -> tuple[Column, Column, Column]:
+    """Whether a geocoded line can be read, the text before its point, and its ZIP.
 
-    A line needs exactly one 'POINT' and at least three white-space separated tokens
-    after it (the two coordinates and the ZIP). The title-case borough becomes its
-    canonical name (NULL when unknown, the row kept); the ZIP is taken as written.
+    A line needs exactly one 'POINT' and at least three white-space separated tokens after it (the
+    two coordinates and the ZIP).
     """
-    tokens = F.filter(F.split(F.col(text), r"\s+"), lambda t: t != F.lit(""))
+    tokens = F.filter(F.split(text, r"\s+"), lambda t: t != F.lit(""))
     point_at = F.array_position(tokens, "POINT")
     points = F.size(F.filter(tokens, lambda t: t == F.lit("POINT")))
-    borough_words = F.array_join(F.slice(tokens, 1, point_at - 1), " ")
-    ok = (points == 1) & (F.size(tokens) - point_at >= 3)
-    return lines.filter(F.coalesce(ok, F.lit(False))).select(
-        canonical_hydrant_borough(F.when(point_at > 1, borough_words)).alias("borough"),
-        F.element_at(tokens, (point_at + 3).cast("int")).alias("zipcode"))
+    ok = F.coalesce((points == 1) & (F.size(tokens) - point_at >= 3), F.lit(False))
+    return ok, F.when(point_at > 1, F.array_join(F.slice(tokens, 1, point_at - 1), " ")), F.try_element_at(tokens, (point_at + 3).cast("int"))
+
+
+def finalize_geocoded_hydrants(lines: DataFrame, text: str = "value") -> DataFrame:
+    """Hydrants table from already geocoded text lines '<Borough>\\tPOINT (lon lat) <zip>'.
+
+    The title-case borough becomes its canonical name (NULL when unknown, the row kept); the ZIP is
+    taken as written.
+    """
+    ok, borough, zipcode = geocoded_fields(F.col(text))
+    return lines.filter(ok).select(canonical_hydrant_borough(borough).alias("borough"), zipcode.alias("zipcode"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cinderlake.functions.text import control_trim
 from cinderlake.operators.aggregate import count_by
+from cinderlake.operators.cleaning import finalize_geocoded_hydrants, geocoded_fields
 from cinderlake.plans.catalog import FireData
+from cinderlake.sources.sinks import append_managed
 
 
 def clean_hydrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,19 @@ def fires_and_hydrants_by_borough(spark: SparkSession, data_dir: str) -> DataFra
         F.coalesce(F.col("total_hydrants"), F.lit(0)).alias("total_hydrants"))
 
 
+def load_geocoded(lines: DataFrame, table: str, load_id: str) -> tuple[DataFrame, DataFrame]:
+    """Load geocoded hydrant lines (column value) into the managed table ``table``.
+
+    Returns this load's rows, with an empty borough where the name is unknown, and the lines that can't
+    be read. The same load id again replaces the load.
+    """
+    rows = finalize_geocoded_hydrants(lines).select(F.coalesce("borough", F.lit("")).alias("borough"), "zipcode")
+    append_managed(rows, table, load_id)
+    ok, *_ = geocoded_fields(F.col("value"))
+    return lines.sparkSession.table(table).where(F.col("load_id") == load_id).drop("load_id"), lines.filter(~ok)
+
+
+
 # DuckDB statements of the same reports over the cleaned tables (see catalog.standalone_sql).
 CLEAN_HYDRANTS_QUERY_SQL = "SELECT * FROM clean_hydrants"
 ASSIGN_HYDRANT_ZIP_SQL = "SELECT * FROM hydrants"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,21 @@ def read_source_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, line_no and line of the text files at ``path``, in which line breaks are \\n.
+
+    Large files are read in blocks by many tasks, so each block's lines are counted first, and a
+    line's number is its place in its block after all lines of the blocks before.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.min("place").alias("first")).select(
+        "file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_yearly(spark: SparkSession, folder: str, prefix: str, years=range(2011, 2021),
                 sep: str = "\t") -> DataFrame:
     """Read ``<prefix><year>.txt`` files of a folder as one scan, tagged with ``year``.
