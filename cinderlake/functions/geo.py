@@ -43,30 +43,33 @@ def fixed_ring(ring: Column) -> Column:
         F.concat(pts, F.array(first)))
 
 
-def ring_holds(ring: Column, px: Column, py: Column) -> Column:
-    """True when fixed point (px, py) lies inside a closed ring or on its boundary.
+def ring_edges(ring: Column) -> Column:
+    """The edges {ax, ay, bx, by} of a closed ring."""
+    n = F.size(ring)
+    return F.zip_with(F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1), lambda a, b: F.struct(
+        a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")))
+
+
+def edges_hold(edges: Column, px: Column, py: Column) -> Column:
+    """True when fixed point (px, py) lies inside or on the boundary that the edges form.
 
     Boundary: the point is collinear with an edge and within its box. Interior: a
     ray towards +x crosses an odd number of edges, each edge counted half-open in y
-    so a vertex on the ray is counted once.
+    so a vertex on the ray is counted once. Edges that neither reach the height of the
+    point nor anything to its right can be left out.
     """
-    n = F.size(ring)
-    starts = F.slice(ring, 1, n - 1)
-    ends = F.slice(ring, 2, n - 1)
-
-    def edge(a, b):
-        ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
-        cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-        on_edge = ((cross == 0)
-                   & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
-                   & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
-        straddles = (ay > py) != (by > py)
-        lhs = (px - ax) * (by - ay)
-        rhs = (py - ay) * (bx - ax)
-        left_of_edge = F.when(by > ay, lhs < rhs).otherwise(lhs > rhs)
-        return F.struct(on_edge.alias("on_edge"), (straddles & left_of_edge).alias("crosses"))
-
-    edges = F.zip_with(starts, ends, edge)
-    on_boundary = F.exists(edges, lambda e: e["on_edge"])
-    crossings = F.size(F.filter(edges, lambda e: e["crosses"]))
-    return on_boundary | (crossings % 2 == 1)
+    def on_edge(e):
+        cross = (e["bx"] - e["ax"]) * (py - e["ay"]) - (e["by"] - e["ay"]) * (px - e["ax"])
+        return ((cross == 0) & (px >= F.least(e["ax"], e["bx"])) & (px <= F.greatest(e["ax"], e["bx"]))
+                & (py >= F.least(e["ay"], e["by"])) & (py <= F.greatest(e["ay"], e["by"])))
+
+    def crosses(e):
+        ahead, along = (px - e["ax"]) * (e["by"] - e["ay"]), (py - e["ay"]) * (e["bx"] - e["ax"])
+        return ((e["ay"] > py) != (e["by"] > py)) & F.when(e["by"] > e["ay"], ahead < along).otherwise(ahead > along)
+
+    return F.exists(edges, on_edge) | (F.size(F.filter(edges, crosses)) % 2 == 1)
+
+
+def ring_holds(ring: Column, px: Column, py: Column) -> Column:
+    """True when fixed point (px, py) lies inside a closed ring or on its boundary."""
+    return edges_hold(ring_edges(ring), px, py)

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cinderlake.operators.spatial import assign_zip
+from cinderlake.operators.spatial import area_cells, assign_zip
 from compare import plan_text
 
 
@@ -73,3 +73,18 @@ def test_plan_is_an_equi_join(spark):
     pts = spark.createDataFrame([(1, -73.98, 40.75)], "id int, lon double, lat double")
     plan = plan_text(assign_zip(pts, _areas(spark, rings)))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_cells_inside_need_no_edges_and_a_stray_vertex_makes_few_cells(spark):
+    square = [(0.0, 0.0), (0.1, 0.0), (0.1, 0.1), (0.0, 0.1), (0.0, 0.0)]
+    stray = [(0.02, 0.02), (0.04, 0.02), (170.0, 80.0), (0.02, 0.02)]
+    areas = spark.createDataFrame([("2", square), ("1", stray)], "zipcode string, ring array<struct<lon: double, lat: double>>")
+    cell = 100_000
+    cells = area_cells(areas, cell, -1, 64 * cell).collect()
+    inside = [c for row in cells for c in row.candidates if c.edges is None]
+    assert len(inside) >= 64 and all(len(c.edges) <= 3 for row in cells for c in row.candidates if c.edges is not None)
+    assert area_cells(areas, cell * 1024, 64 * cell, None).count() < 200
+    points = spark.createDataFrame([(0.05, 0.05), (0.1, 0.1), (0.03, 0.02), (100.0, 47.05), (0.2, 0.0), (-0.00001, 0.05)], "lon double, lat double")
+    found = {(r.lon, r.lat): r.zipcode for r in assign_zip(points, areas).collect()}
+    assert found[0.05, 0.05] == "2" and found[0.1, 0.1] == "2" and found[0.03, 0.02] == "1"
+    assert (0.2, 0.0) not in found and (-0.00001, 0.05) not in found
