@@ -184,7 +184,7 @@ def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
     assert judged.drop("lang").count() == 5 and quality.judge_quality(judged.select("text")).where("kept").count() == 5
 
 
-def test_pages_lose_what_their_host_repeats_and_what_stands_aside(spark):
+def test_pages_lose_what_stands_aside_and_keep_their_whole_article(spark):
     def page(i):
         return (f"<html><head><title>t</title></head><body><nav><a>Menu {i}</a></nav><article><h1>Story {i}</h1><p>Our site &amp; you</p>"
                 f"<div class='cookie-notice'>Accept {i}</div><p>Fish &amp;\n chips <b>{i}<br></p><script>x</script></article>"
@@ -193,7 +193,7 @@ def test_pages_lose_what_their_host_repeats_and_what_stands_aside(spark):
     rows = [(i, "http://News.example.com/a?b", page(i)) for i in range(12)] + [(20, None, None), (21, "http://x.example.com", ""),
             (22, "http://one.example.com", page(22)), (23, "http://one.example.com", "plain < text")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Story 3\nFish & chips 3"
+    assert found[3] == "Story 3\nOur site & you\nFish & chips 3"
     assert found[22] == "Story 22\nOur site & you\nFish & chips 22"
     assert (found[20], found[21], found[23]) == ("", "", "plain < text")
 
