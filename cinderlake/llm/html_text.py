@@ -184,7 +184,7 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]], list[tu
     if any(in_article for *_, in_article in blocks):
         return paths, [(path, text) for path, text, in_article in blocks if in_article], None
     kept = [i for i, held in enumerate(form_of) if telling.issuperset(held)]
-    around_kept = [0, *accumulate(telling.issuperset(held) for held in form_of)]
+    around_kept = [0, *accumulate(int(telling.issuperset(held)) for held in form_of)]
     held = [(around_kept[ranges[parents[i]][0]], around_kept[ranges[parents[i]][1] + 1] - 1) for i in kept]
     return paths, [blocks[i][:2] for i in kept], held
 
