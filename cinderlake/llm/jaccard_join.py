@@ -24,7 +24,7 @@ from cinderlake.operators.graph import connected_components
 from cinderlake.session import work_dir
 
 #: Documents in one block of the matrix.
-BLOCK = 4
+BLOCK = 2
 #: Bytes that the documents of one group may take in a task; larger groups are compared in parts.
 GROUP_BYTES = 1 << 22
 #: N-grams found this often in one block of texts are counted over all documents, and so many of
@@ -89,8 +89,8 @@ def size_band(size: np.ndarray) -> np.ndarray:
 
 
 def row_bytes(band: int) -> int:
-    """Bytes of a matrix row: four to eight bits for each n-gram of a set."""
-    return max(8, 1 << band)
+    """Bytes of a matrix row: two to four bits for each n-gram of a set, 64 at least."""
+    return max(8, 1 << band >> 1)
 
 
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
