@@ -257,7 +257,7 @@ def only_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def similar_within(clusters: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links a, b between keys that join exactly the sets that are similar, found inside each cluster."""
-    wanted = sets.select("key", "doc_id").join(clusters, "key").groupBy("key", "cluster").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    wanted = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(clusters, "key").checkpoint()
 
     def grams(batches):
         for batch in slices(batches):
