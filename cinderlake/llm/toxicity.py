@@ -174,3 +174,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                                               pa.array(passages, pa.list_(span))], ["doc_id", "score", "passages"])
 
     return docs.select("doc_id", "text").mapInArrow(score, SCORES)
+
+
+def drop_toxic_rows(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores below ``least``.
+
+    Each row is judged where it lies, by its own text, so nothing is shuffled and ids may be missing or
+    repeat. Null and empty texts stay.
+    """
+    def keep(batches):
+        significant = model.scorer()
+        for batch in batches:
+            scores = [model.probability(sum(e for _, _, e in significant(text))) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([score < least for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -131,6 +131,13 @@ def test_nearest_vectors_equal_a_full_search(spark):
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_query_rows_are_asked_once_and_found_rows_keep_their_copies(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [2.0, 0.0]), (1, [3.0, 1.0]), (1, [3.0, 1.0]), (2, [1e6, 5.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("part", F.lit("extra")).withColumn("ids", F.lit(1))
+    found = vector_search.top_k(table, F.col("vec_id") == 0, k=3, block=2)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 256 * 256 * 10**6), (0, 2, 1, 3 * 256**2), (0, 3, 1, 3 * 256**2)]
+
+
 def test_roles_of_unmarked_turns_are_recovered(spark):
     # Made-up chats: users ask short questions, the assistant answers at length, every third answer has no marker.
     def chat(i):
