@@ -16,7 +16,7 @@ from cinderlake.llm.packing import pack_documents
 from cinderlake.llm.queries import digest_pieces
 from cinderlake.llm.quality import judge_quality
 from cinderlake.llm.simhash import group_near_copies
-from cinderlake.llm.toxicity import score_toxicity, train_toxicity
+from cinderlake.llm.toxicity import drop_toxic_rows, train_toxicity
 from cinderlake.session import work_dir
 
 
@@ -30,10 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Each is judged by its own text, also where ids are missing or name several texts.
     """
-    model = train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    content = F.xxhash64("doc_id", "text")
-    toxic = score_toxicity(docs.withColumn("doc_id", content), model).where("score >= 0.5").select(F.col("doc_id").alias("_content"))
-    return docs.withColumn("_content", content).join(toxic, "_content", "left_anti").select(docs.columns)
+    return drop_toxic_rows(docs, train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
