@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cinderlake.llm.encoding import rows_of
 
@@ -53,21 +54,46 @@ class RoleModel:
     follow: np.ndarray
     looks: list[np.ndarray]
 
-    def states(self, features: np.ndarray) -> list[int]:
-        """The likeliest states of all lines together."""
+    def seen(self, features: np.ndarray) -> np.ndarray:
+        """How well each line fits each state."""
+        return sum(look[:, features[:, i]] for i, look in enumerate(self.looks)).T
+
+    def states(self, features: np.ndarray, before: int | None = None, last: int | None = None) -> list[int]:
+        """The likeliest states of all lines together, given the state before them and that of the last line, if known."""
         if not len(features):
             return []
-        seen = sum(look[:, features[:, i]] for i, look in enumerate(self.looks)).T
-        score, back = self.first + seen[0], []
-        for line in seen[1:]:
+        first, *rest = self.seen(features)
+        score, back = (self.first if before is None else self.follow[before]) + first, []
+        for line in rest:
             steps = score[:, None] + self.follow
             back.append(steps.argmax(axis=0))
             score = steps.max(axis=0) + line
-        path = [int(score.argmax())]
+        path = [int(score.argmax()) if last is None else last]
         for step in reversed(back):
             path.append(int(step[path[-1]]))
         return path[::-1]
 
+    def passage(self, features: np.ndarray) -> np.ndarray:
+        """Best score of the lines for each state of the last (columns), by what stood before: nothing, or each state (rows)."""
+        first, *rest = self.seen(features)
+        score = np.vstack([self.first, self.follow]) + first
+        for line in rest:
+            score = (score[:, :, None] + self.follow).max(axis=1) + line
+        return score
+
+
+def last_states(passages: list[np.ndarray]) -> list[int]:
+    """The likeliest state of the last line of each part of one transcript, all parts taken together."""
+    score, back = passages[0][0], []
+    for passage in passages[1:]:
+        steps = score[:, None] + passage[1:]
+        back.append(steps.argmax(axis=0))
+        score = steps.max(axis=0)
+    path = [int(score.argmax())]
+    for step in reversed(back):
+        path.append(int(step[path[-1]]))
+    return path[::-1]
+
 
 def train_roles(turns: DataFrame, smoothing: float = 0.5) -> RoleModel:
     """Count the model from lines with known roles.
@@ -102,33 +128,93 @@ def train_roles(turns: DataFrame, smoothing: float = 0.5) -> RoleModel:
     return RoleModel(logs[0][-1], logs[0][:-1], logs[1:])
 
 
+def lines_of(text: str | None) -> list[str]:
+    return text.split("\n") if text and text.strip() else []
+
+
+def join_parts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
+    """id, part, before, last and ends: the states around each part with text of the transcripts that have several parts.
+
+    Each part is first reduced to one small table of scores; only these tables of a transcript meet in one task.
+    """
+    kind = transcripts.schema["id"].dataType.simpleString()
+
+    def reduce(batches):
+        for ident, part, text in rows_of(batches, "id", "part", "text"):
+            if lines := lines_of(text):
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in (
+                    (ident, id_type), (part, pa.int64()), (model.passage(describe(lines)[0]).tobytes(), pa.binary()))], ["id", "part", "scores"])
+
+    def decode(batches):
+        for ident, parts in rows_of(batches, "id", "parts"):
+            last = last_states([np.frombuffer(part["scores"]).reshape(-1, STATES) for part in parts])
+            columns = ([ident] * len(last), [part["part"] for part in parts], [None, *last[:-1]], last, [False] * (len(last) - 1) + [True])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                columns, (id_type, pa.int64(), pa.int32(), pa.int32(), pa.bool_()), strict=True)], ["id", "part", "before", "last", "ends"])
+
+    id_type = to_arrow_type(transcripts.schema["id"].dataType)
+    several = transcripts.where("part > 0").select("id").distinct()
+    scores = transcripts.join(several, "id", "left_semi").select("id", "part", "text").mapInArrow(reduce, f"id {kind}, part long, scores binary")
+    gathered = scores.dropDuplicates(["id", "part"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("part", "scores"))).alias("parts"))
+    return gathered.mapInArrow(decode, f"id {kind}, part long, before int, last int, ends boolean")
+
+
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """The transcript's id, its turns (role, text), and ``chat``, the turns in canonical form.
 
-    ``transcripts`` needs id and text; other columns are ignored. Null, empty and blank texts have no
-    turns and an empty chat. Repeated rows stay. Speaker markers of known roles are removed
-    where they open a turn; a line within a turn stays as it is.
+    ``transcripts`` needs id and text; other columns are ignored, but for ``part``: very long
+    transcripts may come as several rows of one id, cut between lines and numbered from 0 in ``part``.
+    Roles are then found for all parts together, and the result has ``part`` and ``goes_on``, true
+    where a part's first turn continues the last one of the part before. The chats of the parts that
+    have text, joined by line breaks in order, are the chat of the whole.
+
+    Null, empty and blank texts have no turns and an empty chat. Repeated rows stay; rows without an
+    id are read each for itself. Speaker markers of known roles are removed where they open a turn; a
+    line within a turn stays as it is.
     """
+    in_parts = "part" in transcripts.columns
+    rows = transcripts.select("id", F.col("part").cast("long").alias("part") if in_parts else F.lit(0).cast("long").alias("part"), "text")
+    if in_parts:
+        rows = rows.join(join_parts(rows, model), ["id", "part"], "left")
+    else:
+        rows = rows.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in (("before", "int"), ("last", "int"), ("ends", "boolean"))))
+
     def parse(batches):
         turn = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            found = []
-            for text in batch["text"].to_pylist():
-                lines = text.split("\n") if text and text.strip() else []
+            found, goes_on, chats = [], [], []
+            for text, before, last, ends in rows_of([batch], "text", "before", "last", "ends"):
+                lines = lines_of(text)
                 features, openings = describe(lines)
+                states = model.states(features, before, last)
+                continued = before is not None and bool(states) and states[0] % 2 == 1
                 turns: list[tuple[str, list[str]]] = []
-                for state, line, opening in zip(model.states(features), lines, openings, strict=True):
-                    if opens := state % 2 == 0 or not turns:
+                for state, line, opening in zip(states, lines, openings, strict=True):
+                    if not turns or state % 2 == 0:
                         turns.append((ROLES[state // 2], []))
-                    turns[-1][1].append(opening if opens else line)
-                found.append([{"role": role, "text": "\n".join(part).strip()} for role, part in turns])
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, turn)], ["id", "turns"])
+                        line = line if continued and len(turns) == 1 else opening
+                    turns[-1][1].append(line)
+                texts = ["\n".join(part) for _, part in turns]
+                texts = [text if i == 0 and continued else text.lstrip() for i, text in enumerate(texts)]
+                texts = [text if i == len(texts) - 1 and ends is False else text.rstrip() for i, text in enumerate(texts)]
+                found.append([{"role": role, "text": text} for (role, _), text in zip(turns, texts, strict=True)])
+                goes_on.append(continued)
+                chats.append(render(found[-1], continued, before is not None, ends is not False))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], pa.array(found, turn), pa.array(goes_on, pa.bool_()),
+                                              pa.array(chats, pa.string())], ["id", "part", "turns", "goes_on", "chat"])
 
     kind = transcripts.schema["id"].dataType.simpleString()
-    parsed = transcripts.select("id", "text").mapInArrow(parse, f"id {kind}, turns {TURNS}")
-    return parsed.withColumn("chat", render("turns"))
+    parsed = rows.mapInArrow(parse, f"id {kind}, part long, turns {TURNS}, goes_on boolean, chat string")
+    return parsed if in_parts else parsed.drop("part", "goes_on")
 
 
-def render(turns: str) -> F.Column:
-    """Turns as ``<|role|>``, the text, and ``<|end|>``, each on lines of its own."""
-    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>"))), "\n")
+def render(turns: list[dict], continued: bool = False, follows: bool = False, ends: bool = True) -> str:
+    """Turns as ``<|role|>``, the text, and ``<|end|>``, each on lines of its own.
+
+    A part that follows another one first closes that one's last turn, unless it continues it, and
+    leaves its own last turn open if more parts come.
+    """
+    if not turns:
+        return ""
+    chat = "\n<|end|>\n".join(("" if continued and i == 0 else f"<|{turn['role']}|>\n") + turn["text"] for i, turn in enumerate(turns))
+    return ("<|end|>\n" if follows and not continued else "") + chat + ("\n<|end|>" if ends else "")
