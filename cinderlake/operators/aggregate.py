@@ -49,14 +49,17 @@ def top_k_per_group(df: DataFrame, group, order, k: int, rank: str = "rank") ->
 
 
 def exact_median(df: DataFrame, keys, value: str, count_name: str = "n",
-                 median_name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per key, with the row count.
+                 median_name: str = "median", mean_name: str | None = None, weight: str | None = None) -> DataFrame:
+    """Exact median of ``value`` per key, with the row count and, if named, the mean.
+
+    ``weight`` names a column that tells how many rows each row stands for.
 
     Rows are first counted per (key, value); a running total over the sorted
     distinct values then finds the middle rank(s). The sort sees distinct values,
     never the raw rows of a group, so a hot group costs no more than its value range.
     """
-    per_value = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    per_value = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(rows.alias("_c"))
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     ranked = (per_value.withColumn("_cum", F.sum("_c").over(running))
@@ -64,7 +67,8 @@ def exact_median(df: DataFrame, keys, value: str, count_name: str = "n",
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
     v = F.col(value)
+    means = [(F.sum(v * F.col("_c")) / F.max("_n")).alias(mean_name)] if mean_name else []
     return ranked.groupBy(*keys).agg(
-        F.max("_n").alias(count_name),
+        F.max("_n").alias(count_name), *means,
         ((F.min(F.when(F.col("_cum") >= lo_rank, v)) + F.min(F.when(F.col("_cum") >= hi_rank, v))) / 2.0)
         .alias(median_name))

@@ -1,4 +1,4 @@
-"""Models: weather and place regressions, a response-time model, hydrant clusters.
+"""Models: weather and place regressions, response times, the risk of failed inspections, hydrant clusters.
 
 Fits run on Spark: regressions as one aggregation of moments, the response-time
 model and the clusters with Spark ML estimators that train over partitions.
@@ -6,21 +6,32 @@ model and the clusters with Spark ML estimators that train over partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderlake.functions.places import BOROUGHS
+from cinderlake.functions.text import control_trim
+from cinderlake.operators.cleaning import inspection_fields
 from cinderlake.operators.stats import ols
 from cinderlake.plans.catalog import FireData
 from cinderlake.plans.overview import zip_fire_safety_profile
+from cinderlake.plans.planning import DAYS_IN_YEAR, fires_near_days
 from cinderlake.plans.weather import fires_per_hour, join_fires_weather
+from cinderlake.session import work_dir
 
 WEATHER_TERMS = ("temperature", "precipitation", "windspeed")
 PLACE_TERMS = ("income_thousands", "units_per_resident", "hydrants_per_1000", "inspections_per_1000")
+#: Pull of each weight towards zero; a category needs some four times as many inspections to outweigh it.
+RISK_PRIOR = 50
+RISK_TERMS = ["borough", "zipcode", "permit_type", "premise_type", "council_district", "month", "height", "fires_before"]
 
 
 def hourly_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +148,36 @@ def hydrant_service_clusters(spark: SparkSession, data_dir: str, k: int = 50, se
         F.avg("dist_km").alias("mean_distance_km"), F.max("dist_km").alias("max_distance_km"))
     return per_cluster.select("cluster_id", "borough", "center_lon", "center_lat", "hydrant_count",
                               "mean_distance_km", "max_distance_km")
+
+
+def inspection_failure_risk(spark: SparkSession, data_dir: str, model_path: str | None = None, learn_before: str = "2019-01-01") -> DataFrame:
+    """How likely each inspected premises is to fail, by a model learned from the inspections before ``learn_before``.
+
+    The chance comes from what is known before the inspection: the premises' kind, permit, height and
+    place, the season, and the fires in its ZIP over the year before. Categories are hashed into a fixed
+    number of slots, so no list of their values is kept. The trained pipeline is saved under
+    ``model_path``, by default a new folder in the session's shared one; load it with
+    ``PipelineModel.load`` to score later inspections. Without inspections to learn from nothing is
+    saved and every chance is one half.
+    """
+    raw = FireData(spark, data_dir).raw.inspection_raw
+    kept, columns = inspection_fields()
+    known = [F.coalesce(control_trim(F.col(name)), F.lit("")).alias(name) for name in ("permit_type", "premise_type", "council_district")]
+    floors = F.coalesce(F.col("floors").try_cast("double"), F.lit(0.0))
+    rows = raw.filter(kept).select("acct_id", *columns, *known, floors.alias("floors")).withColumns({
+        "failed": F.col("status").startswith("NOT"), "month": F.month("insp_date").cast("string"),
+        "split": F.when(F.col("insp_date") < F.lit(learn_before).cast("date"), "train").otherwise("test")})
+    before = fires_near_days(spark, data_dir, rows.select("zipcode", F.col("insp_date").alias("day")), DAYS_IN_YEAR)
+    rows = rows.join(before.select("zipcode", F.col("day").alias("insp_date"), "before"), ["zipcode", "insp_date"], "left").withColumns({
+        "label": F.col("failed").cast("double"), "fires_before": F.log1p(F.coalesce("before", F.lit(0))),
+        "height": F.log1p(F.greatest("floors", F.lit(0.0))), **{name: F.coalesce(name, F.lit("")) for name in ("zipcode", "borough")}})
+    learned = rows.filter("split = 'train'")
+    inspected = learned.count()
+    if not inspected:
+        return rows.select("acct_id", "insp_date", "failed", "split", F.lit(0.5).alias("failure_probability"))
+    hasher = FeatureHasher(inputCols=RISK_TERMS, outputCol="features", numFeatures=2**12)
+    regression = LogisticRegression(regParam=RISK_PRIOR / inspected, standardization=False, probabilityCol="chances")
+    model = Pipeline(stages=[hasher, regression]).fit(learned)
+    model.save(model_path or f"{work_dir(spark)}/failure-risk-{uuid.uuid4().hex}")
+    return model.transform(rows).select("acct_id", "insp_date", "failed", "split",
+                                        F.get(vector_to_array("chances"), 1).alias("failure_probability"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinderlake.functions.places import BOROUGHS
-from cinderlake.operators.aggregate import count_by, count_if
+from cinderlake.operators.aggregate import count_by, count_if, exact_median
 from cinderlake.plans.catalog import FireData
 from cinderlake.plans.fires import latest_fire_incidents
 
@@ -28,14 +28,16 @@ def timed_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_fire_incidents(spark, data_dir).filter(F.col("incident_datetime").isNotNull())
 
 
-def peak_engine_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per borough and year, the most engines out on fires at one moment, the first such moment, and
-    the fires in progress then.
+def lasting_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every fire that closed after it began."""
+    return timed_fires(spark, data_dir).filter("incident_close_time > incident_datetime")
+
 
-    A fire holds its engines from its start up to, but not including, its close. Only moments at
-    which a fire starts are looked at.
+def engines_in_use(fires: DataFrame) -> DataFrame:
+    """borough and time of every moment at which a fire starts, with the fires then in progress and their engines.
+
+    A fire is in progress, and holds its engines, from its start up to, but not including, its close.
     """
-    fires = timed_fires(spark, data_dir).filter("incident_close_time > incident_datetime")
     ends = F.array(*[F.struct(F.col(time).alias("time"), (F.col("engines_assigned") * sign).alias("engines"), F.lit(sign).alias("fires"))
                      for time, sign in (("incident_datetime", 1), ("incident_close_time", -1))])
     changes = (fires.select("borough", F.inline(ends)).groupBy("borough", "time")
@@ -47,12 +49,27 @@ def peak_engine_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         "borough", "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_before") for c in ("engines", "fires")])
     in_use = changes.join(carried, ["borough", "day"]).select(
         "borough", "time", "starts", *[(F.col(f"{c}_before") + F.sum(c).over(until_now)).alias(c) for c in ("engines", "fires")])
+    return in_use.filter("starts > 0").drop("starts")
+
+
+def peak_engine_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and year, the most engines out on fires at one moment, the first such moment, and
+    the fires in progress then."""
     peak = F.min(F.struct((-F.col("engines")).alias("engines"), "time", "fires")).alias("peak")
-    return in_use.filter("starts > 0").groupBy("borough", F.year("time").alias("year")).agg(peak).select(
+    in_use = engines_in_use(lasting_fires(spark, data_dir))
+    return in_use.groupBy("borough", F.year("time").alias("year")).agg(peak).select(
         "borough", "year", (-F.col("peak.engines")).alias("peak_engines"), F.col("peak.time").alias("peak_time"),
         F.col("peak.fires").alias("fires_in_progress"))
 
 
+def response_time_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and number of other fires in progress there when one starts: fires, mean and exact median response time."""
+    fires = lasting_fires(spark, data_dir)
+    load = engines_in_use(fires).select("borough", F.col("time").alias("incident_datetime"), (F.col("fires") - 1).alias("other_fires"))
+    return exact_median(fires.join(load, ["borough", "incident_datetime"]), ["borough", "other_fires"], "response_time_seconds",
+                        count_name="fires", mean_name="mean_response_seconds", median_name="median_response_seconds")
+
+
 def join_close_runs(runs: DataFrame, keys: list, longest_pause: timedelta) -> DataFrame:
     """Join runs of fires that follow each other within the pause; ``runs`` of one key must not overlap."""
     in_order = Window.partitionBy(*keys).orderBy("first_fire")
@@ -77,19 +94,25 @@ def fire_series_by_alarm_box(spark: SparkSession, data_dir: str, longest_pause:
         *box, "first_fire", "last_fire", "fires", "structural_fires")
 
 
-def fires_around_inspections(spark: SparkSession, data_dir: str, days: int = DAYS_IN_YEAR) -> DataFrame:
-    """Per borough and status of inspections: fires in the same ZIP in the ``days`` days before and after them.
+def fires_near_days(spark: SparkSession, data_dir: str, moments: DataFrame, days: int) -> DataFrame:
+    """zipcode, day and the fires there in the ``days`` days before and after, for each zipcode and day of ``moments``.
 
-    Fires are counted per ZIP and day first, so a window never holds more rows than there are days.
+    Fires are counted per ZIP and day first, so a window never holds more rows than there are days. Days
+    on which a fire started are in the result too.
     """
-    inspections = FireData(spark, data_dir).inspections.filter(F.col("zipcode").isNotNull())
-    inspections = count_by(inspections, ["zipcode", F.col("insp_date").alias("day"), "borough", "status"], "inspections")
     fires = count_by(timed_fires(spark, data_dir), ["zipcode", F.to_date("incident_datetime").alias("day")], "fires")
-    daily = (fires.unionByName(inspections.select("zipcode", "day", F.lit(0).cast("long").alias("fires")))
+    daily = (fires.unionByName(moments.select("zipcode", "day", F.lit(0).cast("long").alias("fires")))
              .groupBy("zipcode", "day").agg(F.sum("fires").alias("fires")))
     near = Window.partitionBy("zipcode").orderBy(F.unix_date("day"))
-    around = daily.select("zipcode", "day", *[F.coalesce(F.sum("fires").over(near.rangeBetween(*span)), F.lit(0)).alias(name)
-                                              for name, span in (("before", (-days, -1)), ("after", (1, days)))])
+    return daily.select("zipcode", "day", *[F.coalesce(F.sum("fires").over(near.rangeBetween(*span)), F.lit(0)).alias(name)
+                                            for name, span in (("before", (-days, -1)), ("after", (1, days)))])
+
+
+def fires_around_inspections(spark: SparkSession, data_dir: str, days: int = DAYS_IN_YEAR) -> DataFrame:
+    """Per borough and status of inspections: fires in the same ZIP in the ``days`` days before and after them."""
+    inspections = FireData(spark, data_dir).inspections.filter(F.col("zipcode").isNotNull())
+    inspections = count_by(inspections, ["zipcode", F.col("insp_date").alias("day"), "borough", "status"], "inspections")
+    around = fires_near_days(spark, data_dir, inspections, days)
     totals = inspections.join(around, ["zipcode", "day"]).groupBy("borough", "status").agg(
         F.sum("inspections").alias("inspections"), F.sum(F.col("inspections") * F.col("before")).alias("fires_before"),
         F.sum(F.col("inspections") * F.col("after")).alias("fires_after"))

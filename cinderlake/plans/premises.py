@@ -1,4 +1,4 @@
-"""Reports on inspected premises: which accounts share a building, and how far the next hydrant is."""
+"""Reports on inspected premises: which accounts share a building, how far the next hydrant is, and where none is in reach."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from cinderlake.operators.nearest import nearest_distance
 from cinderlake.plans.catalog import FireData
 from cinderlake.session import work_dir
 
+#: Side of the squares that gaps are made of, in millionths of a degree.
+GAP_SQUARE = 2_000
 _DECIMAL = r"^[\x00-\x20]*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?[\x00-\x20]*\z"
 
 
@@ -47,3 +49,23 @@ def nearest_hydrant_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
     found = nearest_distance(premises.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat")), hydrants)
     return premises.join(found.withColumnsRenamed({"lon": "longitude", "lat": "latitude"}), ["longitude", "latitude"], "left").select(
         "acct_id", "latitude", "longitude", "distance_m")
+
+
+def hydrant_gaps(spark: SparkSession, data_dir: str, reach: float = 150) -> DataFrame:
+    """Connected areas of premises without a hydrant within ``reach`` metres, to plan where new ones are needed.
+
+    The map is cut into squares; those with such premises form one gap if they touch along a side, in
+    chains of any length. Premises are summed up per square before the squares are linked.
+    """
+    work_dir(spark)
+    row, column = (F.floor(F.round(F.col(name) * 1_000_000) / GAP_SQUARE) for name in ("latitude", "longitude"))
+    unserved = nearest_hydrant_by_premise(spark, data_dir).filter((F.col("distance_m") > reach) | F.col("distance_m").isNull())
+    squares = unserved.groupBy(F.struct(row.alias("row"), column.alias("column")).alias("node")).agg(
+        F.count(F.lit(1)).alias("premises"), F.max("distance_m").alias("farthest_m")).checkpoint()
+    next_to = [F.struct((F.col("node.row") + down).alias("row"), (F.col("node.column") + 1 - down).alias("column")) for down in (0, 1)]
+    links = squares.select("node", F.explode(F.array(*next_to)).alias("other")).join(
+        squares.select(F.col("node").alias("other")), "other", "left_semi")
+    groups = connected_components(links.select("node", "other"))
+    return squares.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("first")).agg(
+        F.count(F.lit(1)).alias("squares"), F.sum("premises").alias("premises"), F.max("farthest_m").alias("farthest_m")).select(
+        F.col("first.row").alias("first_row"), F.col("first.column").alias("first_column"), "squares", "premises", "farthest_m")
