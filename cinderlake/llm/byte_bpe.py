@@ -26,7 +26,9 @@ from cinderlake.llm.encoding import pack_ids, rows_of, split_words
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PARCEL = "chunk long, part int, data binary"
-CHUNKS_PER_TASK = 2**20
+#: A task forgets the words that it has merged once it knows this many.
+MOST_KNOWN_WORDS = 2**19
+MOVED = "the documents lay in other partitions when read again; store them as a table first"
 LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -66,12 +68,14 @@ def unpack(data: bytes) -> pa.Table:
 
 
 def chunked(batches, parts: int, chunk_chars: int) -> Iterator[tuple]:
-    """(chunk, doc_ids, word numbers of each document, words by part); numbers count through the parts in order."""
-    rows, more, chunk = rows_of(batches, "doc_id", "text", "task"), True, None
+    """(chunk, doc_ids, word numbers of each document, words by part); numbers count through the parts in order.
+
+    ``chunk`` is a hash of the chunk's place, documents and words, so it differs if the rows have moved.
+    """
+    rows, more, place_in_task = rows_of(batches, "doc_id", "text", "task"), True, 0
     while more:
         more, size, doc_ids, texts, numbers = False, 0, [], [], WordNumbers()
         for doc_id, text, task in rows:
-            chunk = task * CHUNKS_PER_TASK if chunk is None else chunk
             first, *rest = split_words(text or "")
             doc_ids.append(doc_id)
             texts.append(np.fromiter((numbers[first,], *map(numbers.__getitem__, rest)), "<u4"))
@@ -87,8 +91,10 @@ def chunked(batches, parts: int, chunk_chars: int) -> Iterator[tuple]:
             place[order] = np.arange(len(order))
             ends = np.searchsorted(part_of[order], np.arange(parts + 1))
             by_part = [[words[i] for i in order[a:b]] for a, b in zip(ends, ends[1:], strict=False)]
-            yield chunk, doc_ids, [place[text] for text in texts], by_part
-            chunk += 1
+            content = xxhash.xxh64(repr((task, place_in_task, doc_ids)))
+            content.update("\0".join(words))
+            yield content.intdigest() - 2**63, doc_ids, [place[text] for text in texts], by_part
+            place_in_task += 1
 
 
 def parcels(rows: list[tuple]) -> pa.RecordBatch:
@@ -119,6 +125,8 @@ def encode_texts(docs: DataFrame, ranks: str, chunk_chars: int = 16_000_000) ->
         for chunk, part, data in rows_of(batches, "chunk", "part", "data"):
             if part != current:
                 current, known = part, {}
+            if len(known) > MOST_KNOWN_WORDS:
+                known = {}
             words = unpack(data)["word"].to_pylist()
             for word in words:
                 if word not in known:
@@ -131,21 +139,26 @@ def encode_texts(docs: DataFrame, ranks: str, chunk_chars: int = 16_000_000) ->
             yield parcels([(chunk, parts, parcel(doc_id=pa.array(doc_ids, pa.int64()), words=texts))])
 
     def assemble(batches):
-        ids: list[bytes] = []
-        for _, part, data in rows_of(batches, "chunk", "part", "data"):
+        current, ids = None, []
+        for chunk, part, data in rows_of(batches, "chunk", "part", "data"):
+            if ids and chunk != current:
+                raise RuntimeError(MOVED)
+            current = chunk
             if part < parts:
                 ids += unpack(data)["ids"].to_pylist()
                 continue
-            chunk = unpack(data)
-            if pc.max(pc.list_flatten(chunk["words"])).as_py() != len(ids) - 1:
-                raise RuntimeError("the documents lay in other partitions when read again; store them as a table first")
-            for rows in chunk.to_batches(max_chunksize=1024):
+            documents = unpack(data)
+            if pc.max(pc.list_flatten(documents["words"])).as_py() != len(ids) - 1:
+                raise RuntimeError(MOVED)
+            for rows in documents.to_batches(max_chunksize=1024):
                 texts = [b"".join(map(ids.__getitem__, words)) for words in rows["words"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "ids"])
             ids = []
+        if ids:
+            raise RuntimeError(MOVED)
 
     texts = docs.select("doc_id", "text", F.spark_partition_id().cast("long").alias("task"))
-    merged = texts.mapInArrow(ask, PARCEL).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge, PARCEL)
+    merged = texts.mapInArrow(ask, PARCEL).repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(merge, PARCEL)
     return (merged.union(texts.mapInArrow(keep, PARCEL)).repartition(parts, "chunk")
             .sortWithinPartitions("chunk", "part").mapInArrow(assemble, "doc_id long, ids binary"))
 
