@@ -102,7 +102,7 @@ def parcels(rows: list[tuple]) -> pa.RecordBatch:
         zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.binary()), strict=True)], ["chunk", "part", "data"])
 
 
-def encode_texts(docs: DataFrame, ranks: str, chunk_chars: int = 16_000_000) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str, chunk_chars: int = 12_000_000) -> DataFrame:
     """doc_id and packed ids of every whole text, as tiktoken's ``encode_ordinary`` gives them.
 
     ``docs`` needs doc_id and text, and must return the same rows in the same partitions when read
