@@ -160,6 +160,7 @@ def inspection_failure_risk(spark: SparkSession, data_dir: str, model_path: str
     ``PipelineModel.load`` to score later inspections. Without inspections to learn from nothing is
     saved and every chance is one half.
     """
+    shared = work_dir(spark)
     raw = FireData(spark, data_dir).raw.inspection_raw
     kept, columns = inspection_fields()
     known = [F.coalesce(control_trim(F.col(name)), F.lit("")).alias(name) for name in ("permit_type", "premise_type", "council_district")]
@@ -170,7 +171,7 @@ def inspection_failure_risk(spark: SparkSession, data_dir: str, model_path: str
     before = fires_near_days(spark, data_dir, rows.select("zipcode", F.col("insp_date").alias("day")), DAYS_IN_YEAR)
     rows = rows.join(before.select("zipcode", F.col("day").alias("insp_date"), "before"), ["zipcode", "insp_date"], "left").withColumns({
         "label": F.col("failed").cast("double"), "fires_before": F.log1p(F.coalesce("before", F.lit(0))),
-        "height": F.log1p(F.greatest("floors", F.lit(0.0))), **{name: F.coalesce(name, F.lit("")) for name in ("zipcode", "borough")}})
+        "height": F.log1p(F.greatest("floors", F.lit(0.0))), **{name: F.coalesce(name, F.lit("")) for name in ("zipcode", "borough")}}).checkpoint()
     learned = rows.filter("split = 'train'")
     inspected = learned.count()
     if not inspected:
@@ -178,6 +179,6 @@ def inspection_failure_risk(spark: SparkSession, data_dir: str, model_path: str
     hasher = FeatureHasher(inputCols=RISK_TERMS, outputCol="features", numFeatures=2**12)
     regression = LogisticRegression(regParam=RISK_PRIOR / inspected, standardization=False, probabilityCol="chances")
     model = Pipeline(stages=[hasher, regression]).fit(learned)
-    model.save(model_path or f"{work_dir(spark)}/failure-risk-{uuid.uuid4().hex}")
+    model.save(model_path or f"{shared}/failure-risk-{uuid.uuid4().hex}")
     return model.transform(rows).select("acct_id", "insp_date", "failed", "split",
                                         F.get(vector_to_array("chances"), 1).alias("failure_probability"))
