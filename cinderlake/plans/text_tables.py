@@ -153,8 +153,11 @@ def unreadable_cells(lines: DataFrame) -> DataFrame:
         else:
             continue
         cells.append(F.struct(F.lit(name).alias("column_name"), text.alias("text"), ((text != "") & ~readable).alias("bad")))
-    return rows.select("file_name", F.inline(F.array(*cells))).groupBy("file_name", "column_name").agg(
-        F.count_if(F.col("text") != "").alias("filled"), F.count_if("bad").alias("unreadable"), F.min(F.when(F.col("bad"), F.col("text"))).alias("example"))
+    # Counted per unreadable text first: only these few rows are sorted to find the smallest text, not every cell.
+    texts = rows.select("file_name", F.inline(F.array(*cells))).groupBy("file_name", "column_name", F.when(F.col("bad"), F.col("text")).alias("example")).agg(
+        F.count_if(F.col("text") != "").alias("filled"), F.count_if("bad").alias("unreadable"))
+    return texts.groupBy("file_name", "column_name").agg(
+        F.sum("filled").alias("filled"), F.sum("unreadable").alias("unreadable"), F.min("example").alias("example"))
 
 
 def profile_unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:

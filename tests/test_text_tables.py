@@ -71,3 +71,9 @@ def test_shares_keep_all_digits(spark):
     cells = [("49.9999999", 2, 0), ("50", 2, 1), ("49." + "9" * 40, 2, 0), ("33.3", 2147483647, 715112054), ("x", 5, None)]
     df = spark.createDataFrame(cells, "text string, base int, expected long")
     assert df.where(~share_to_count(share_cell(F.col("text")), F.col("base")).eqNullSafe(F.col("expected"))).count() == 0
+
+
+def test_cells_are_counted_before_any_sort(spark):
+    counted = unreadable_cells(spark.createDataFrame([("dispatch2011.csv", incident())], "file_name string, line string"))
+    steps = [line.strip(" +-:").split("(")[0] for line in counted._jdf.queryExecution().sparkPlan().toString().splitlines()]
+    assert [step for step in steps if "Aggregate" in step][-1] == "HashAggregate"
