@@ -3,7 +3,8 @@
 Points are placed in space and grouped in cubes. The search goes down a hierarchy of cubes of the
 others, from the whole sphere to the smallest, and keeps for each cube of points only those that
 can hold a nearest one. So far-off points cost no more than near ones, no point meets all others,
-and only the last step looks at single points.
+and only the last step looks at single points. The denser the others lie, the smaller the last cubes,
+so each point meets about as many of them however many there are.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
 #: Cube edges are powers of two in metres: from half the sphere down to 256 m, an eighth at each step.
 STEP_BITS, SMALLEST_BITS, STEPS = 3, 8, 5
+#: Where more of the others than this share a cube, all cubes are halved again, down to a millimetre.
+MOST_IN_CUBE, FINEST_BITS = 32, -10
 
 
 def in_space(lon: str, lat: str, radius: float) -> Column:
@@ -45,6 +48,33 @@ def box_distances() -> tuple[Column, Column]:
     return least, most
 
 
+def crowded_bits(others: DataFrame, bits: int = SMALLEST_BITS) -> int:
+    """The largest cubes, from ``bits`` down, that hold at most ``MOST_IN_CUBE`` of the others each."""
+    while bits > FINEST_BITS:
+        fullest = others.groupBy(cube_of("at", bits)).count().agg(F.max("count")).first()[0]
+        if (fullest or 0) <= MOST_IN_CUBE:
+            break
+        bits -= 1
+    return bits
+
+
+def keep_nearest(found: DataFrame) -> DataFrame:
+    """Of the pairs of cubes, those that can hold a nearest point, with the bound that any nearer one must keep."""
+    bound = F.min("most").over(Window.partitionBy("own_cube"))
+    return found.withColumn("bound", bound).filter("least <= bound * (1 + 1e-9)").drop("least", "most")
+
+
+def halve_cubes(pairs: DataFrame, own: DataFrame, others: DataFrame, bits: int) -> DataFrame:
+    """The pairs of cubes of edge ``2**bits`` within pairs of cubes twice as long."""
+    least, most = box_distances()
+    for side, points in (("own", own), ("other", others)):
+        parent = F.struct(*[F.shiftright(f"{side}_cube.{a}", 1).alias(a) for a in AXES])
+        pairs = pairs.withColumnRenamed(f"{side}_cube", f"{side}_parent").join(
+            boxes(points, bits, side).withColumn(f"{side}_parent", parent), f"{side}_parent").drop(f"{side}_parent")
+    near = pairs.select("own_cube", "other_cube", "bound", least.alias("least"), most.alias("most"))
+    return keep_nearest(near.filter("least <= bound * (1 + 1e-9)"))
+
+
 def nearest_distance(points: DataFrame, others: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
     """lon, lat and distance_m, the great-circle distance to the nearest of ``others``, for each distinct point.
 
@@ -61,13 +91,14 @@ def nearest_distance(points: DataFrame, others: DataFrame, radius: float = EARTH
     least, most = box_distances()
     for bits in range(top - STEP_BITS, SMALLEST_BITS - 1, -STEP_BITS):
         parent = F.struct(*[F.shiftright(f"other_cube.{a}", STEP_BITS).alias(a) for a in AXES])
-        found = pairs.join(boxes(others, bits, "other").withColumn("parent", parent), "parent").select(
-            "own_cube", "own_box", "other_cube", least.alias("least"), most.alias("most"))
-        bound = F.min("most").over(Window.partitionBy("own_cube"))
-        pairs = found.withColumn("bound", bound).filter("least <= bound * (1 + 1e-9)").select(
-            "own_cube", "own_box", F.col("other_cube").alias("parent"))
-    near = others.select(F.col("at").alias("other"), cube_of("at", SMALLEST_BITS).alias("parent"))
-    chord = sum((F.col(f"at.{a}") - F.col(f"other.{a}")) ** 2 for a in AXES)
-    return (own.withColumn("own_cube", cube_of("at", SMALLEST_BITS)).join(pairs.select("own_cube", "parent"), "own_cube")
-            .join(near, "parent").groupBy("lon", "lat").agg(F.min(chord).alias("chord"))
-            .select("lon", "lat", (2 * radius * F.asin(F.least(F.lit(1.0), F.sqrt("chord") / (2 * radius)))).alias("distance_m")))
+        found = keep_nearest(pairs.join(boxes(others, bits, "other").withColumn("parent", parent), "parent").select(
+            "own_cube", "own_box", "other_cube", least.alias("least"), most.alias("most")))
+        pairs = found.select("own_cube", "own_box", F.col("other_cube").alias("parent"))
+    pairs, smallest = found.drop("own_box"), crowded_bits(others)
+    for bits in range(SMALLEST_BITS - 1, smallest - 1, -1):
+        pairs = halve_cubes(pairs, own, others, bits)
+    cubes = others.groupBy(cube_of("at", smallest).alias("other_cube")).agg(F.collect_list("at").alias("held"))
+    near = pairs.join(cubes, "other_cube").groupBy("own_cube").agg(F.flatten(F.collect_list("held")).alias("near"))
+    chord = F.array_min(F.transform("near", lambda other: sum((F.col(f"at.{a}") - other[a]) ** 2 for a in AXES)))
+    return (own.withColumn("own_cube", cube_of("at", smallest)).join(near, "own_cube")
+            .select("lon", "lat", (2 * radius * F.asin(F.least(F.lit(1.0), F.sqrt(chord) / (2 * radius)))).alias("distance_m")))

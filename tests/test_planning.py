@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinderlake.functions.text import control_trim, normalize_address
-from cinderlake.operators.nearest import EARTH_RADIUS_M, nearest_distance
+from cinderlake.operators.nearest import EARTH_RADIUS_M, MOST_IN_CUBE, SMALLEST_BITS, crowded_bits, cube_of, in_space, nearest_distance
 from cinderlake.plans import census, fires, inspections, planning, premises
 from cinderlake.plans.catalog import FireData
 
@@ -122,6 +122,19 @@ def test_nearest_distance_near_far_and_without_others(spark):
     assert nearest_distance(tables[0], tables[1].limit(0)).count() == 0
 
 
+def test_nearest_distance_among_crowded_others(spark):
+    others = [(-74 + i % 50 * 0.00005, 40.6 + i // 50 * 0.00004) for i in range(2500)]
+    points = [(-74 + i * 0.000163, 40.6 + i * i % 17 * 0.00013) for i in range(-3, 20)] + [(-73.5, 41.0)]
+    tables = [spark.createDataFrame(rows, "lon double, lat double") for rows in (points, others)]
+    placed = tables[1].select(in_space("lon", "lat", EARTH_RADIUS_M).alias("at"))
+    bits = crowded_bits(placed)
+    assert bits < SMALLEST_BITS and placed.groupBy(cube_of("at", bits)).count().agg(F.max("count")).first()[0] <= MOST_IN_CUBE
+    found = {(r.lon, r.lat): r.distance_m for r in nearest_distance(*tables).collect()}
+    assert len(found) == len(points)
+    for point in points:
+        assert found[point] == pytest.approx(min(metres(point, other) for other in others), abs=0.01)
+
+
 def test_nearest_hydrant_by_premise(spark, small_dir):
     found = premises.nearest_hydrant_by_premise(spark, small_dir)
     assert found.count() == found.select("acct_id", "latitude", "longitude").distinct().count() > 0
