@@ -21,22 +21,22 @@ def inspected_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per building: its accounts and last inspection, to find those that have gone long without one.
 
     Accounts belong together if they share a building number, or both address and postcode, directly
-    or through other accounts. Every account is linked to what it names, not to other accounts, so a
-    number that most accounts share costs one link for each.
+    or through other accounts. Every account is linked to the first one with the same number or address,
+    not to all of them, so a number that most accounts share costs one link for each, and one that no
+    other account has costs none.
     """
     work_dir(spark)
     raw = FireData(spark, data_dir).raw.inspection_raw.filter(~F.coalesce(F.col("alpha").startswith("alpha"), F.lit(False)))
     number, postcode, address = control_trim(F.col("bin")), control_trim(F.col("postcode")), normalize_address(F.col("premise_address"))
-    # Accounts sort before what they name, so the smallest node of a building is its smallest account.
-    account = F.concat(F.lit("0"), "acct_id")
     names = F.array(F.when(number != "", F.concat(F.lit("1"), number)),
-                    F.when((address != "") & (postcode != ""), F.concat(F.lit("2"), F.sha2(F.concat(postcode, F.lit("\n"), address), 256))))
-    groups = connected_components(raw.select(account.alias("account"), F.explode(names).alias("name")))
+                    F.when((address != "") & (postcode != ""), F.concat(F.lit("2"), postcode, F.lit("\n"), address)))
+    named = raw.select("acct_id", F.explode(names).alias("name")).filter("name IS NOT NULL")
+    shared = named.groupBy("name").agg(F.min("acct_id").alias("first"), F.max("acct_id").alias("last")).filter("first < last")
+    groups = connected_components(named.join(shared, "name").select("acct_id", "first"))
     kept, (insp_date, *_) = inspection_fields()
-    accounts = raw.groupBy(account.alias("node")).agg(F.max(F.when(kept, insp_date)).alias("last_inspection"))
-    return accounts.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("building")).agg(
-        F.count(F.lit(1)).alias("accounts"), F.max("last_inspection").alias("last_inspection")).select(
-        F.substring("building", 2, 2**31 - 1).alias("building_id"), "accounts", "last_inspection")
+    accounts = raw.groupBy(F.col("acct_id").alias("node")).agg(F.max(F.when(kept, insp_date)).alias("last_inspection"))
+    return accounts.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("building_id")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.max("last_inspection").alias("last_inspection"))
 
 
 def nearest_hydrant_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:

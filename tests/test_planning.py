@@ -11,6 +11,7 @@ from cinderlake.functions.text import control_trim, normalize_address
 from cinderlake.operators.nearest import EARTH_RADIUS_M, MOST_IN_CUBE, SMALLEST_BITS, crowded_bits, cube_of, in_space, nearest_distance
 from cinderlake.plans import census, fires, inspections, planning, premises
 from cinderlake.plans.catalog import FireData
+from cinderlake.sources.tables import INSPECTION_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +106,18 @@ def test_inspected_buildings(spark, small_dir, tmp_path):
         spark, small_dir).agg(F.max("insp_date")).first()[0]
 
 
+def test_only_shared_numbers_and_addresses_link_accounts(spark, tmp_path, monkeypatch):
+    rows = [(f"{i:02}", str(max(i, 3)), f"{i} ELM ST", "10001") for i in range(20)]
+    named = spark.createDataFrame(rows * 2, "acct_id string, bin string, premise_address string, postcode string")
+    table = named.select(*[F.col(name) if name in named.columns else F.lit("A").alias(name) for name in INSPECTION_COLUMNS])
+    table.write.parquet(f"{tmp_path}/inspection_raw.parquet")
+    links, connect = [], premises.connected_components
+    monkeypatch.setattr(premises, "connected_components", lambda pairs: links.extend(map(tuple, pairs.collect())) or connect(pairs))
+    found = {r.building_id: r.accounts for r in premises.inspected_buildings(spark, str(tmp_path)).collect()}
+    assert found == {"00": 4} | {f"{i:02}": 1 for i in range(4, 20)}
+    assert {a for link in links for a in link} == {"00", "01", "02", "03"}
+
+
 def metres(a, b):
     (lon_a, lat_a), (lon_b, lat_b) = ([math.radians(v) for v in p] for p in (a, b))
     half = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
