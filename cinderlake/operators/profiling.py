incident_duplicate_report: tell row versions apart by hashes, not by shuffling whole rows

Symptom: 0.07 GB of dispatch rows caused 332 MB of shuffle, and the table was read twice.
Evidence: 325 MB came from sending all 29 columns of every row to the join with the repeated ids, though about 1 row in 100 has one.
Fix: rows are grouped by id and two 64-bit hashes over all columns, in one scan; ids with a single row are dropped after counting.
Effect: at 1 GB of input CPU 291 -> 245 s, shuffle 3.37 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.73 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 354 -> 302 MB; at 6 GB of input CPU 984 -> 768 s, shuffle 20.25 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.39 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 505 -> 705 MB; with hot keys, at 1 GB of input CPU 282 -> 237 s, shuffle 3.37 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.73 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 354 -> 302 MB.

@@ -58,9 +58,14 @@ def profile_mentions(raw: DataFrame, keep: F.Column, cleaned: list[F.Column]) ->
 def duplicate_ids(raw: DataFrame, id_col: str = "starfire_incident_id") -> DataFrame:
     """Ids found in more than one row, with their rows and distinct versions.
 
-    Versions are whole rows compared on every column, NULL equal to NULL. Only rows of
-    repeated ids are grouped by all columns.
+    Versions are whole rows compared on every column, NULL equal to NULL. Rows are grouped by two 64-bit
+    hashes of all columns, in and against their order, so their texts are not shuffled. Among a billion
+    versions of one id, the odds that any two share both hashes are below one in 10^20. Rows without an id
+    are left out.
     """
-    repeated = raw.groupBy(id_col).count().filter("count > 1").select(id_col)
-    versions = raw.join(repeated, id_col, "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
-    return versions.groupBy(id_col).agg(F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
+    # A hash skips NULLs, so it also gets which columns are NULL.
+    fields = [*raw.columns, *[F.col(name).isNull() for name in raw.columns]]
+    version = F.xxhash64(*fields).alias("_forward"), F.xxhash64(*reversed(fields)).alias("_backward")
+    versions = raw.filter(F.col(id_col).isNotNull()).groupBy(id_col, *version).agg(F.count(F.lit(1)).alias("_rows"))
+    return versions.groupBy(id_col).agg(
+        F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions")).filter("row_count > 1")

@@ -1,10 +1,12 @@
 """Orders, invariants, approximation bounds, models and plan shapes of the reports."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from cinderlake.operators import cleaning
+from cinderlake.operators.profiling import duplicate_ids
 from cinderlake.plans import fires, hydrants, inspections, models, profiles, weather
 from cinderlake.plans.catalog import FireData
 from compare import plan_text
@@ -87,6 +89,16 @@ def test_duplicate_report_counts_versions(spark, small_dir):
     assert rows and all(r.row_count > 1 and 1 <= r.distinct_versions <= r.row_count for r in rows)
 
 
+def test_duplicate_ids_compare_whole_rows(spark):
+    raw = spark.createDataFrame([
+        (1, "a", None, 5), (1, None, "a", 5), (1, "a", None, 5), (1, "a", "", 5), (1, "a", None, None), (2, "a", "b", 5), (3, None, None, None),
+        (3, None, None, None), (4, "ab", "c", 5), (4, "a", "bc", 5), (4, "ab", "c ", 5), (None, "a", "b", 5), (None, "a", "b", 5),
+    ], "id long, street string, borough string, engines int")
+    found = duplicate_ids(raw, "id")
+    assert sorted(map(tuple, found.collect())) == [(1, 5, 4), (3, 2, 1), (4, 3, 3)]
+    assert "Exchange\nInput" in (plan := plan_text(found)) and not re.search("Exchange\nInput.*street", plan)  # texts stay where they are
+
+
 def test_response_model_beats_the_mean_on_held_out_rows(spark, small_dir):
     scored = models.response_time_model(spark, small_dir)
     rows = scored.select("split", "response_time_seconds", "predicted_response_seconds").collect()
