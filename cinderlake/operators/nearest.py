nearest_hydrant_by_premise: search with larger cubes of premises, and compare points in compiled code

Symptom: 0.02 GB of inspections and hydrants caused 722 MB of shuffle.
Evidence: most of it was pairs of cubes: premises were cut into cubes of 256 m from the first step on and then as finely as the hydrants, so a cube held about three premises and each cube carried its own pairs and hydrants.
Fix: cubes of premises start at 2,048 m and stay four times as long as those of hydrants. More hydrants are then compared with each premise, so that is done by a plain aggregate instead of an array function run element by element.
Effect: at 1 GB of input CPU 1409 -> 1182 s, shuffle 8.37 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 526 -> 386 MB; at 6 GB of input CPU 6632 -> 6475 s, shuffle 67.37 -> 36.54 GB, spill 5.12 -> 5.17 GB, read 1.44 -> 1.64 GB, longest task 23 -> 41 s, peak JVM execution memory of a task 638 -> 573 MB; with hot keys, at 1 GB of input CPU 1368 -> 1281 s, shuffle 8.70 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 526 -> 386 MB.

@@ -1,23 +1,28 @@
 """Distance from each point to the nearest of many others on a sphere, however far away it is.
 
-Points are placed in space and grouped in cubes. The search goes down a hierarchy of cubes of the
-others, from the whole sphere to the smallest, and keeps for each cube of points only those that
-can hold a nearest one. So far-off points cost no more than near ones, no point meets all others,
-and only the last step looks at single points. The denser the others lie, the smaller the last cubes,
-so each point meets about as many of them however many there are.
+Points are placed in space and grouped in cubes. The search goes down a hierarchy of cubes, from the whole
+sphere to the smallest, and keeps for each cube of points only those cubes of the others that can hold a
+nearest one. So far-off points cost no more than near ones, no point meets all others, and only the last
+step looks at single points. The denser the others lie, the smaller the last cubes, so each point meets
+about as many of them however many there are. The points' own cubes stay larger: fewer of them need a list
+of the others nearby, and those lists are most of what is shuffled.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
-#: Cube edges are powers of two in metres: from half the sphere down to 256 m, an eighth at each step.
-STEP_BITS, SMALLEST_BITS, STEPS = 3, 8, 5
+#: Cube edges are powers of two in metres: from half the sphere down to 2,048 m, an eighth at each step.
+STEP_BITS, SMALLEST_BITS, STEPS = 3, 11, 4
 #: Where more of the others than this share a cube, all cubes are halved again, down to a millimetre.
 MOST_IN_CUBE, FINEST_BITS = 32, -10
+#: The points' cubes are halved so many times less than those of the others.
+OWN_LARGER_BITS = 2
 
 
 def in_space(lon: str, lat: str, radius: float) -> Column:
@@ -58,47 +63,51 @@ def crowded_bits(others: DataFrame, bits: int = SMALLEST_BITS) -> int:
     return bits
 
 
-def keep_nearest(found: DataFrame) -> DataFrame:
-    """Of the pairs of cubes, those that can hold a nearest point, with the bound that any nearer one must keep."""
+def keep_nearest(pairs: DataFrame) -> DataFrame:
+    """Of the pairs of cubes, those that can hold a nearest point, with the bound that any nearer one must keep.
+
+    The bound of the larger cubes they come from already drops most pairs, before they are shuffled.
+    """
+    least, most = box_distances()
+    near = "least <= bound * (1 + 1e-9)"
     bound = F.min("most").over(Window.partitionBy("own_cube"))
-    return found.withColumn("bound", bound).filter("least <= bound * (1 + 1e-9)").drop("least", "most")
+    return (pairs.select("own_cube", "own_box", "other_cube", "bound", least.alias("least"), most.alias("most"))
+            .filter(near).withColumn("bound", bound).filter(near).drop("least", "most"))
 
 
-def halve_cubes(pairs: DataFrame, own: DataFrame, others: DataFrame, bits: int) -> DataFrame:
-    """The pairs of cubes of edge ``2**bits`` within pairs of cubes twice as long."""
-    least, most = box_distances()
-    for side, points in (("own", own), ("other", others)):
-        parent = F.struct(*[F.shiftright(f"{side}_cube.{a}", 1).alias(a) for a in AXES])
-        pairs = pairs.withColumnRenamed(f"{side}_cube", f"{side}_parent").join(
-            boxes(points, bits, side).withColumn(f"{side}_parent", parent), f"{side}_parent").drop(f"{side}_parent")
-    near = pairs.select("own_cube", "other_cube", "bound", least.alias("least"), most.alias("most"))
-    return keep_nearest(near.filter("least <= bound * (1 + 1e-9)"))
+def split_cubes(pairs: DataFrame, points: DataFrame, bits: int, side: str, steps: int = 1) -> DataFrame:
+    """The pairs with the cubes of one side split into those of edge ``2**bits``, halved ``steps`` times."""
+    parent = F.struct(*[F.shiftright(f"{side}_cube.{a}", steps).alias(a) for a in AXES])
+    return pairs.withColumnRenamed(f"{side}_cube", "parent").drop(f"{side}_box").join(
+        boxes(points, bits, side).withColumn("parent", parent), "parent").drop("parent")
 
 
 def nearest_distance(points: DataFrame, others: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
     """lon, lat and distance_m, the great-circle distance to the nearest of ``others``, for each distinct point.
 
-    Both tables need lon and lat in degrees. Without others the result is empty.
+    Both tables need lon and lat in degrees; points that lack one are left out. Without others the result is empty.
     """
-    own = points.select("lon", "lat").distinct().select("lon", "lat", in_space("lon", "lat", radius).alias("at"))
+    own = points.select("lon", "lat").filter("lon IS NOT NULL AND lat IS NOT NULL").distinct().select("lon", "lat", in_space("lon", "lat", radius).alias("at"))
     others = others.select("lon", "lat").distinct().select(in_space("lon", "lat", radius).alias("at"))
-    top = SMALLEST_BITS + STEP_BITS * STEPS
     corner = F.array(F.lit(-1), F.lit(0)).cast("array<long>")
-    pairs = boxes(own, SMALLEST_BITS, "own")
+    pairs = boxes(own, SMALLEST_BITS, "own").withColumn("bound", F.lit(math.inf))
     for a in AXES:  # the sphere's eight largest cubes
         pairs = pairs.withColumn(a, F.explode(corner))
-    pairs = pairs.select("own_cube", "own_box", F.struct(*AXES).alias("parent"))
-    least, most = box_distances()
-    for bits in range(top - STEP_BITS, SMALLEST_BITS - 1, -STEP_BITS):
-        parent = F.struct(*[F.shiftright(f"other_cube.{a}", STEP_BITS).alias(a) for a in AXES])
-        found = keep_nearest(pairs.join(boxes(others, bits, "other").withColumn("parent", parent), "parent").select(
-            "own_cube", "own_box", "other_cube", least.alias("least"), most.alias("most")))
-        pairs = found.select("own_cube", "own_box", F.col("other_cube").alias("parent"))
-    pairs, smallest = found.drop("own_box"), crowded_bits(others)
+    pairs = pairs.select("own_cube", "own_box", "bound", F.struct(*AXES).alias("other_cube"))
+    for step in reversed(range(STEPS)):
+        pairs = keep_nearest(split_cubes(pairs, others, SMALLEST_BITS + step * STEP_BITS, "other", STEP_BITS))
+    smallest = crowded_bits(others)
+    own_bits = min(SMALLEST_BITS, smallest + OWN_LARGER_BITS)
     for bits in range(SMALLEST_BITS - 1, smallest - 1, -1):
-        pairs = halve_cubes(pairs, own, others, bits)
+        if bits >= own_bits:
+            pairs = split_cubes(pairs, own, bits, "own")
+        pairs = keep_nearest(split_cubes(pairs, others, bits, "other"))
     cubes = others.groupBy(cube_of("at", smallest).alias("other_cube")).agg(F.collect_list("at").alias("held"))
-    near = pairs.join(cubes, "other_cube").groupBy("own_cube").agg(F.flatten(F.collect_list("held")).alias("near"))
-    chord = F.array_min(F.transform("near", lambda other: sum((F.col(f"at.{a}") - other[a]) ** 2 for a in AXES)))
-    return (own.withColumn("own_cube", cube_of("at", smallest)).join(near, "own_cube")
-            .select("lon", "lat", (2 * radius * F.asin(F.least(F.lit(1.0), F.sqrt(chord) / (2 * radius)))).alias("distance_m")))
+    near = (pairs.join(cubes, "other_cube").select("own_cube.*", "held")
+            .groupBy(*AXES).agg(F.flatten(F.collect_list("held")).alias("near")))
+    placed = own.select("lon", "lat", cube_of("at", own_bits).alias("own_cube")).select("lon", "lat", "own_cube.*")
+    met = (placed.join(near, [*AXES]).withColumn("at", in_space("lon", "lat", radius))
+           .select(*AXES, "lon", "lat", "at", F.explode("near").alias("other")))
+    chord = F.min(sum((F.col(f"at.{a}") - F.col(f"other.{a}")) ** 2 for a in AXES))
+    return met.groupBy(*AXES, "lon", "lat").agg(chord.alias("chord")).select(
+        "lon", "lat", (2 * radius * F.asin(F.least(F.lit(1.0), F.sqrt("chord") / (2 * radius)))).alias("distance_m"))

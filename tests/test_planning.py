@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinderlake.functions.text import control_trim, normalize_address
+from cinderlake.operators import nearest
 from cinderlake.operators.nearest import EARTH_RADIUS_M, MOST_IN_CUBE, SMALLEST_BITS, crowded_bits, cube_of, in_space, nearest_distance
 from cinderlake.plans import census, fires, inspections, planning, premises
 from cinderlake.plans.catalog import FireData
@@ -148,6 +149,23 @@ def test_nearest_distance_among_crowded_others(spark):
         assert found[point] == pytest.approx(min(metres(point, other) for other in others), abs=0.01)
 
 
+def test_nearest_distance_leaves_out_points_without_coordinates(spark):
+    tables = [spark.createDataFrame(rows, "lon double, lat double") for rows in (
+        [(0.0, 0.0), (0.0, 0.0), (None, 0.0), (0.0, None), (None, None)], [(0.0, 1.0), (0.0, 1.0), (None, 0.0), (0.0, None)])]
+    (found,) = nearest_distance(*tables).collect()
+    assert (found.lon, found.lat) == (0.0, 0.0) and found.distance_m == pytest.approx(metres((0.0, 0.0), (0.0, 1.0)))
+    assert nearest_distance(tables[0], tables[1].filter("lon IS NULL OR lat IS NULL")).count() == 0
+
+
+def test_nearest_distance_compares_fewer_cubes_than_points(spark, monkeypatch):
+    points = spark.range(10_000).selectExpr("-74 + id % 100 * 0.0024 AS lon", "40.6 + id DIV 100 * 0.0018 AS lat")
+    others = spark.range(400).selectExpr("-74 + id % 20 * 0.012 AS lon", "40.6 + id DIV 20 * 0.009 AS lat")
+    kept, keep = [], nearest.keep_nearest
+    monkeypatch.setattr(nearest, "keep_nearest", lambda pairs: kept.append(keep(pairs)) or kept[-1])
+    assert nearest_distance(points, others).count() == 10_000
+    assert sum(pairs.count() for pairs in kept) < 10_000
+
+
 def test_nearest_hydrant_by_premise(spark, small_dir):
     found = premises.nearest_hydrant_by_premise(spark, small_dir)
     assert found.count() == found.select("acct_id", "latitude", "longitude").distinct().count() > 0
